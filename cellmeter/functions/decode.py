@@ -22,7 +22,9 @@ Python in the row path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time: date, T or space, hours and minutes, optional seconds and
@@ -52,43 +54,53 @@ def _member(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$.{name}", "variant")
 
 
-def _kind(member: Column) -> Column:
-    return F.schema_of_variant(member)
-
-
 def _is_number(kind: Column) -> Column:
     return kind.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
-def bytes_field(obj: Column) -> Column:
-    m = _member(obj, "bytes")
-    return F.when(_kind(m).isin(*_INTEGER_TYPES), F.try_variant_get(m, "$", "bigint"))
+def bytes_value(member: Column, kind: Column) -> Column:
+    return F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(member, "$", "bigint"))
 
 
-def timestamp_field(obj: Column) -> Column:
-    m = _member(obj, "timestamp")
-    kind = _kind(m)
-    text = F.try_variant_get(m, "$", "string")
+def timestamp_value(member: Column, kind: Column) -> Column:
+    text = F.try_variant_get(member, "$", "string")
     zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     from_text = F.when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(F.regexp_replace(zoned, " ", "T")))
-    seconds = F.try_variant_get(m, "$", "decimal(38,9)")
+    seconds = F.try_variant_get(member, "$", "decimal(38,9)")
     from_number = F.when(F.abs(seconds) <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
     return F.when(kind == "STRING", from_text).when(_is_number(kind), from_number)
 
 
-def text_field(obj: Column, name: str) -> Column:
-    m = _member(obj, name)
-    kind = _kind(m)
-    return F.when((kind == "STRING") | _is_number(kind), F.try_variant_get(m, "$", "string"))
-
-
-def event_columns(value: Column) -> list[Column]:
-    """The five decoded event columns, named, from a binary payload column."""
-    obj = parse_payload(value)
-    return [
-        bytes_field(obj).alias("bytes"),
-        timestamp_field(obj).alias("timestamp"),
-        text_field(obj, "app").alias("app"),
-        text_field(obj, "id").alias("id"),
-        text_field(obj, "antenna_id").alias("antenna_id"),
-    ]
+def text_value(member: Column, kind: Column) -> Column:
+    return F.when((kind == "STRING") | _is_number(kind), F.try_variant_get(member, "$", "string"))
+
+
+_TYPED = {
+    "bytes": bytes_value,
+    "timestamp": timestamp_value,
+    "app": text_value,
+    "id": text_value,
+    "antenna_id": text_value,
+}
+
+
+def decode_frame(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns of ``df``, then the five event fields decoded from ``value``.
+
+    The payload is parsed once per row and each member is looked up once; the
+    steps are separate projections so that the parsed value is shared rather
+    than re-evaluated for every field.
+    """
+    keep = list(keep)
+    parsed = df.select(*keep, parse_payload(F.col(value)).alias("_obj"))
+    members = parsed.select(*keep, *[_member(F.col("_obj"), f).alias(f"_m_{f}") for f in _TYPED])
+    kinds = members.select(
+        *keep,
+        *[F.col(f"_m_{f}") for f in _TYPED],
+        *[F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in _TYPED],
+    )
+    # The typed fields leave through a generator (one struct per row). A filter on
+    # a decoded field cannot be pushed below a generator, so it stays above the
+    # decoding instead of being rewritten into a second copy of the whole parse.
+    typed = F.struct(*[fn(F.col(f"_m_{f}"), F.col(f"_k_{f}")).alias(f) for f, fn in _TYPED.items()])
+    return kinds.select(*keep, F.inline(F.array(typed)))

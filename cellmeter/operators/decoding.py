@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cellmeter.functions.calendar import calendar_columns
-from cellmeter.functions.decode import event_columns
+from cellmeter.functions.decode import decode_frame
 from cellmeter.schemas import EVENT_FIELDS
 
 
 def decode(messages: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """One row per record: the ``keep`` columns, then the five event fields."""
-    return messages.select(*keep, *event_columns(messages["value"]))
+    return decode_frame(messages, "value", keep)
 
 
 def with_calendar(events: DataFrame) -> DataFrame:
