@@ -38,8 +38,8 @@ _MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 
 def payload_text(value: Column) -> Column:
-    """The binary payload as text (invalid UTF-8 bytes are replaced)."""
-    return F.decode(value, "UTF-8")
+    """The binary payload as text (invalid UTF-8 sequences become U+FFFD)."""
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def parse_payload(value: Column) -> Column:
@@ -84,23 +84,36 @@ _TYPED = {
 }
 
 
-def decode_frame(df: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+def decode_frame(
+    df: DataFrame, value: str = "value", keep: Sequence[str] = (), diagnostics: bool = False
+) -> DataFrame:
     """``keep`` columns of ``df``, then the five event fields decoded from ``value``.
 
     The payload is parsed once per row and each member is looked up once; the
     steps are separate projections so that the parsed value is shared rather
     than re-evaluated for every field.
+
+    With ``diagnostics`` two more columns follow: ``parsed`` (the payload is
+    one JSON object) and ``timestamp_kind`` (the JSON type of the timestamp
+    member as Spark names it, ``NULL`` for a JSON null, NULL when missing).
     """
     keep = list(keep)
     parsed = df.select(*keep, parse_payload(F.col(value)).alias("_obj"))
-    members = parsed.select(*keep, *[_member(F.col("_obj"), f).alias(f"_m_{f}") for f in _TYPED])
+    members = parsed.select(
+        *keep,
+        F.col("_obj").isNotNull().alias("_parsed"),
+        *[_member(F.col("_obj"), f).alias(f"_m_{f}") for f in _TYPED],
+    )
     kinds = members.select(
         *keep,
+        "_parsed",
         *[F.col(f"_m_{f}") for f in _TYPED],
         *[F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in _TYPED],
     )
     # The typed fields leave through a generator (one struct per row). A filter on
     # a decoded field cannot be pushed below a generator, so it stays above the
     # decoding instead of being rewritten into a second copy of the whole parse.
-    typed = F.struct(*[fn(F.col(f"_m_{f}"), F.col(f"_k_{f}")).alias(f) for f, fn in _TYPED.items()])
-    return kinds.select(*keep, F.inline(F.array(typed)))
+    fields = [fn(F.col(f"_m_{f}"), F.col(f"_k_{f}")).alias(f) for f, fn in _TYPED.items()]
+    if diagnostics:
+        fields += [F.col("_parsed").alias("parsed"), F.col("_k_timestamp").alias("timestamp_kind")]
+    return kinds.select(*keep, F.inline(F.array(F.struct(*fields))))

@@ -9,9 +9,14 @@ from cellmeter.functions.decode import decode_frame
 from cellmeter.schemas import EVENT_FIELDS
 
 
-def decode(messages: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
-    """One row per record: the ``keep`` columns, then the five event fields."""
-    return decode_frame(messages, "value", keep)
+def decode(
+    messages: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset"), diagnostics: bool = False
+) -> DataFrame:
+    """One row per record: the ``keep`` columns, then the five event fields.
+
+    ``diagnostics`` adds ``parsed`` and ``timestamp_kind`` (see ``decode_frame``).
+    """
+    return decode_frame(messages, "value", keep, diagnostics)
 
 
 def with_calendar(events: DataFrame) -> DataFrame:

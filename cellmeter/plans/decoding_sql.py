@@ -3,7 +3,7 @@
 # The payload as text when it is one JSON object, else NULL.
 _OBJECT = """
 raw AS (
-  SELECT kafka_partition, kafka_offset, ingest_ts,
+  SELECT kafka_partition, kafka_offset, ingest_ts, value,
          CASE WHEN value IS NOT NULL AND json_valid(decode(value))
                    AND json_type(decode(value)) = 'OBJECT' THEN decode(value) END AS j
   FROM usage_messages
@@ -26,7 +26,7 @@ DECODED = (
     _OBJECT
     + """,
 decoded AS (
-  SELECT kafka_partition, kafka_offset, ingest_ts,
+  SELECT kafka_partition, kafka_offset, ingest_ts, j, value,
     CASE WHEN json_type(j, '$.bytes') IN """
     + _INTS
     + """ THEN TRY_CAST(json_extract_string(j, '$.bytes') AS BIGINT) END AS bytes,
