@@ -45,9 +45,10 @@ def payload_text(value: Column) -> Column:
 def parse_payload(value: Column) -> Column:
     """The payload as a VARIANT object, or NULL if it is not one JSON object."""
     text = payload_text(value)
-    parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT") & text.rlike(r"\}\s*$")
-    return F.when(is_object, parsed)
+    # Valid JSON that opens with a brace and closes with one is a single object;
+    # the closing check also rejects an object followed by trailing text.
+    braced = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
+    return F.when(braced, F.try_parse_json(text))
 
 
 def _member(obj: Column, name: str) -> Column:
