@@ -36,3 +36,25 @@ SELECT email, time_bucket(INTERVAL 1 HOUR, "timestamp") AS date, quota,
 FROM enriched WHERE "timestamp" IS NOT NULL
 GROUP BY id, email, quota, date
 HAVING quota < sum(bytes)"""
+
+# The four hourly reports for 2026-03-16 20:00 UTC in the job's common shape.
+_HOUR_ROWS = """
+hour_rows AS (
+  SELECT a.bytes, a."timestamp", a.app, a.id, a.antenna_id, s.email, s.quota
+  FROM usage_archive a JOIN subscribers s ON a.id = s.id
+  WHERE a.year = 2026 AND a.month = 3 AND a.day = 16 AND a.hour = 20 AND a."timestamp" IS NOT NULL
+)"""
+
+HOURLY_REPORTING_JOB_SQL = "WITH" + _HOUR_ROWS + """
+SELECT 'antenna' AS report, antenna_id AS key, time_bucket(INTERVAL 1 HOUR, "timestamp") AS date,
+       CAST(NULL AS BIGINT) AS quota, CAST(sum(bytes) AS BIGINT) AS total
+FROM hour_rows GROUP BY antenna_id, date
+UNION ALL
+SELECT 'user', email, time_bucket(INTERVAL 1 HOUR, "timestamp") AS date, NULL, CAST(sum(bytes) AS BIGINT)
+FROM hour_rows GROUP BY id, email, date
+UNION ALL
+SELECT 'app', app, time_bucket(INTERVAL 1 HOUR, "timestamp") AS date, NULL, CAST(sum(bytes) AS BIGINT)
+FROM hour_rows GROUP BY app, date
+UNION ALL
+SELECT 'over_quota', email, time_bucket(INTERVAL 1 HOUR, "timestamp") AS date, quota, CAST(sum(bytes) AS BIGINT)
+FROM hour_rows GROUP BY id, email, quota, date HAVING quota < sum(bytes)"""
