@@ -105,3 +105,41 @@ def live_metering_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def live_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber-hours whose running bytes passed the quota, at the micro-batch they did."""
+    return replay.quota_alerts(_enriched(spark, data_dir))
+
+
+def live_hourly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly antenna bytes from the archived topic against the live totals rolled up.
+
+    batch_bytes and live_bytes are NULL where that side has no row; diff counts
+    an absent side as 0.
+    """
+    from cellmeter.operators import windowed
+    from cellmeter.operators.decoding import to_archive_rows
+    from cellmeter.operators.enrich import enrich_archive
+
+    prepare(spark)
+    archived = to_archive_rows(tables.messages(spark, data_dir))
+    batch = windowed.bytes_per_antenna(enrich_archive(archived, tables.subscribers(spark, data_dir)))
+    batch = batch.select("antenna_id", F.col("date").alias("hour"), F.col("sum_antenna_bytes").alias("batch_bytes"))
+    live_rows = live_antenna_bytes(spark, data_dir)
+    live_side = live_rows.groupBy("antenna_id", F.date_trunc("hour", "date").alias("hour")).agg(
+        F.sum("sum_antenna_bytes").alias("live_bytes")
+    )
+    b = batch.withColumn("_b", F.lit(True)).alias("b")
+    lv = live_side.withColumn("_l", F.lit(True)).alias("l")
+    cond = F.col("b.antenna_id").eqNullSafe(F.col("l.antenna_id")) & (F.col("b.hour") == F.col("l.hour"))
+    joined = b.join(lv, cond, "full_outer")
+    batch_part = F.when(F.col("_b").isNull(), F.lit(0)).otherwise(F.col("batch_bytes"))
+    live_part = F.when(F.col("_l").isNull(), F.lit(0)).otherwise(F.col("live_bytes"))
+    return joined.select(
+        F.coalesce(F.col("b.antenna_id"), F.col("l.antenna_id")).alias("antenna_id"),
+        F.coalesce(F.col("b.hour"), F.col("l.hour")).alias("hour"),
+        "batch_bytes",
+        "live_bytes",
+        (batch_part - live_part).alias("diff"),
+    )

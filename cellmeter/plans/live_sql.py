@@ -90,3 +90,46 @@ LIVE_METERING_JOB_SQL = (
     + LIVE_APP_BYTES_SQL
     + ")"
 )
+
+LIVE_QUOTA_ALERTS_SQL = (
+    "WITH"
+    + DECODED
+    + _marks("10 SECOND")
+    + """,
+group_batch AS (
+  SELECT id, email, quota, time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour, batch, sum(bytes) AS bytes
+  FROM enriched GROUP BY id, email, quota, hour, batch
+), group_running AS (
+  SELECT *, sum(bytes) OVER (PARTITION BY id, email, quota, hour ORDER BY batch
+                             ROWS UNBOUNDED PRECEDING) AS run
+  FROM group_batch
+)
+SELECT id, email, hour, quota, min(batch) AS alert_minute,
+       CAST(arg_min(run, batch) AS BIGINT) AS bytes_at_alert
+FROM group_running WHERE quota < run
+GROUP BY id, email, quota, hour"""
+)
+
+LIVE_HOURLY_RECONCILIATION_SQL = (
+    "WITH"
+    + DECODED
+    + """,
+batch_side AS (
+  SELECT d.antenna_id, time_bucket(INTERVAL 1 HOUR, d."timestamp") AS hour,
+         CAST(sum(d.bytes) AS BIGINT) AS batch_bytes
+  FROM decoded d JOIN subscribers s ON d.id = s.id
+  WHERE d."timestamp" IS NOT NULL GROUP BY d.antenna_id, hour
+), live_side AS (
+  SELECT antenna_id, time_bucket(INTERVAL 1 HOUR, date) AS hour,
+         CAST(sum(sum_antenna_bytes) AS BIGINT) AS live_bytes
+  FROM ("""
+    + LIVE_ANTENNA_BYTES_SQL
+    + """) GROUP BY antenna_id, hour
+)
+SELECT coalesce(b.antenna_id, l.antenna_id) AS antenna_id, coalesce(b.hour, l.hour) AS hour,
+       b.batch_bytes, l.live_bytes,
+       CASE WHEN b.hour IS NULL THEN 0 ELSE b.batch_bytes END
+         - CASE WHEN l.hour IS NULL THEN 0 ELSE l.live_bytes END AS diff
+FROM batch_side b FULL OUTER JOIN live_side l
+  ON b.antenna_id IS NOT DISTINCT FROM l.antenna_id AND b.hour = l.hour"""
+)
