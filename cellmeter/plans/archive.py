@@ -11,6 +11,7 @@ from cellmeter.operators.archive_ops import duplicate_report, partition_inventor
 from cellmeter.operators.decoding import decode, to_archive_rows, with_calendar
 from cellmeter.session import prepare, work_dir
 from cellmeter.sinks.archive import archive_stream, replace_hours, write_archive
+from cellmeter.sinks.archive_store import ArchiveStore
 from cellmeter.sources import tables
 from cellmeter.sources.archive import hour_predicate, read_archive, read_archive_hour
 from cellmeter.sources.topic import topic_file_stream
@@ -81,3 +82,42 @@ def archive_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return partition_inventory(tables.archive(spark, data_dir))
+
+
+RETENTION_NOW = dt.datetime(2026, 3, 30, tzinfo=dt.timezone.utc)
+
+
+def archive_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Store the archive table with several files per hour, compact it, read it back."""
+    prepare(spark)
+    store = ArchiveStore.create(tables.archive(spark, data_dir), work_dir(spark, "compaction"), files_per_hour=4)
+    store.compact(target_file_bytes)
+    return store.read()
+
+
+def archive_retention_purge(
+    spark: SparkSession, data_dir: str, retention_days: int = 14, now: dt.datetime = RETENTION_NOW
+) -> DataFrame:
+    """Store the archive table, delete partitions older than the retention, read it back."""
+    prepare(spark)
+    store = ArchiveStore.create(tables.archive(spark, data_dir), work_dir(spark, "retention"))
+    store.purge_before(now - dt.timedelta(days=retention_days))
+    return store.read()
+
+
+def subscriber_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase subscribers with a delete edit from a stored archive and subscriber table.
+
+    Returns the archive afterwards; the stored subscriber table loses the same ids.
+    """
+    from cellmeter.plans.subscribers import store_subscribers
+
+    prepare(spark)
+    root = work_dir(spark, "erasure")
+    edits = tables.subscriber_edits(spark, data_dir)
+    ids = edits.where(F.col("op") == "delete").select("id").distinct()
+    store = ArchiveStore.create(tables.archive(spark, data_dir), f"{root}/archive")
+    store.erase_ids(ids)
+    users = tables.subscribers(spark, data_dir).join(ids, "id", "left_anti")
+    store_subscribers(users, f"{root}/subscribers")
+    return store.read()

@@ -36,3 +36,14 @@ SELECT year, month, day, hour, count(*) AS rows, CAST(sum(bytes) AS BIGINT) AS b
        min("timestamp") AS min_ts, max("timestamp") AS max_ts
 FROM usage_archive
 GROUP BY year, month, day, hour"""
+
+ARCHIVE_COMPACTION_SQL = "SELECT * FROM usage_archive"
+
+ARCHIVE_RETENTION_PURGE_SQL = """
+SELECT * FROM usage_archive
+WHERE year IS NULL OR month IS NULL OR day IS NULL OR hour IS NULL
+   OR make_timestamptz(year, month, day, hour, 0, 0, 'UTC') >= TIMESTAMPTZ '2026-03-16 00:00:00+00'"""
+
+SUBSCRIBER_ERASURE_SQL = """
+SELECT * FROM usage_archive
+WHERE id IS NULL OR id NOT IN (SELECT id FROM subscriber_edits WHERE op = 'delete')"""

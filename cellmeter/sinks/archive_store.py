@@ -1,0 +1,177 @@
+"""Maintenance of an hour-partitioned archive: compaction, retention and erasure.
+
+An :class:`ArchiveStore` is created by writing rows into a new folder. Its
+maintenance operations replace or remove whole hour-partition directories of
+that folder and nothing else, and only for a store this process created, since
+they delete the files being replaced.
+
+Partition directories are swapped with two renames (old directory aside, new
+one into place), so a reader listing a partition sees either its old files or
+its new ones, never a mixture. File-system calls go through Hadoop's
+``FileSystem`` API on the driver and touch directory metadata only; the data
+itself is rewritten by Spark jobs.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import logging
+import math
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cellmeter.schemas import ARCHIVE_COLUMNS, PARTITION_COLUMNS
+from cellmeter.sinks.archive import write_archive
+from cellmeter.sources.archive import data_path, read_archive
+
+log = logging.getLogger(__name__)
+
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+@dataclass
+class Partition:
+    path: str
+    values: tuple[int | None, ...]
+    size: int
+
+    def hour_start(self) -> dt.datetime | None:
+        if any(v is None for v in self.values):
+            return None
+        year, month, day, hour = self.values
+        return dt.datetime(year, month, day, hour, tzinfo=dt.timezone.utc)
+
+
+@dataclass
+class ArchiveStore:
+    spark: SparkSession
+    root: str
+    _owned: bool = field(default=False, repr=False)
+
+    @classmethod
+    def create(cls, rows: DataFrame, root: str, *, files_per_hour: int | None = None) -> ArchiveStore:
+        """Write ``rows`` as a new archive at ``root`` (which must not exist yet)."""
+        store = cls(rows.sparkSession, root, _owned=True)
+        if store._exists(root):
+            raise FileExistsError(root)
+        if files_per_hour:
+            rows = rows.repartition(files_per_hour)
+        write_archive(rows, root)
+        return store
+
+    # --- file-system helpers -------------------------------------------------
+    def _path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _fs(self):
+        return self._path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _exists(self, path: str) -> bool:
+        return self._fs().exists(self._path(path))
+
+    def _require_owned(self) -> None:
+        if not self._owned:
+            raise PermissionError("maintenance rewrites files; only a store created by this process is maintained")
+
+    def read(self) -> DataFrame:
+        return read_archive(self.spark, self.root)
+
+    def partitions(self) -> list[Partition]:
+        """The hour-partition directories with their parsed values and size in bytes."""
+        fs = self._fs()
+        pattern = data_path(self.root) + "/" + "/".join(f"{c}=*" for c in PARTITION_COLUMNS)
+        statuses = fs.globStatus(self._path(pattern)) or []
+        out = []
+        for st in statuses:
+            if not st.isDirectory():
+                continue
+            path = st.getPath().toString()
+            parts = path.rstrip("/").split("/")[-len(PARTITION_COLUMNS):]
+            values = tuple(None if p.split("=", 1)[1] == DEFAULT_PARTITION else int(p.split("=", 1)[1]) for p in parts)
+            size = fs.getContentSummary(st.getPath()).getLength()
+            out.append(Partition(path, values, size))
+        return out
+
+    def _swap_in(self, staged_root: str, partitions: list[Partition]) -> None:
+        """Move each partition's staged directory into place; drop the old one.
+
+        The old directory is first moved outside the data tree (so partition
+        discovery never sees it), then the rewritten one takes its name.
+        """
+        fs = self._fs()
+        stage = data_path(staged_root)
+        aside_root = f"{self.root.rstrip('/')}/_replaced-{uuid.uuid4().hex[:12]}"
+        for p in partitions:
+            suffix = "/".join(p.path.rstrip("/").split("/")[-len(PARTITION_COLUMNS):])
+            new = self._path(f"{stage}/{suffix}")
+            old = self._path(p.path)
+            aside = self._path(f"{aside_root}/{suffix}")
+            fs.mkdirs(aside.getParent())
+            if not fs.rename(old, aside):
+                raise OSError(f"could not move {p.path} aside")
+            if fs.exists(new) and not fs.rename(new, old):
+                fs.rename(aside, old)
+                raise OSError(f"could not move the rewritten {p.path} into place")
+        fs.delete(self._path(aside_root), True)
+        fs.delete(self._path(staged_root), True)
+
+    def _staging_root(self) -> str:
+        return f"{self.root.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+
+    # --- maintenance ---------------------------------------------------------
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> list[Partition]:
+        """Rewrite every partition into ceil(size / target) files; rows are unchanged."""
+        self._require_owned()
+        parts = self.partitions()
+        if not parts:
+            return []
+        plan = [(*p.values, max(1, math.ceil(p.size / target_file_bytes))) for p in parts]
+        files = self.spark.createDataFrame(plan, "year int, month int, day int, hour int, files int")
+        rows = self.read()
+        keyed = rows.join(
+            F.broadcast(files),
+            [rows[c].eqNullSafe(files[c]) for c in PARTITION_COLUMNS],
+            "inner",
+        ).select(*[rows[c] for c in ARCHIVE_COLUMNS], files["files"])
+        salt = F.pmod(F.xxhash64(*ARCHIVE_COLUMNS), F.col("files"))
+        spread = keyed.withColumn("_salt", salt).repartition(*PARTITION_COLUMNS, "_salt")
+        staged = self._staging_root()
+        write_archive(spread.drop("files", "_salt"), staged)
+        self._swap_in(staged, parts)
+        return parts
+
+    def purge_before(self, cutoff: dt.datetime) -> list[Partition]:
+        """Delete whole partitions whose hour starts before ``cutoff``; the default partition stays."""
+        self._require_owned()
+        fs = self._fs()
+        purged = [p for p in self.partitions() if p.hour_start() is not None and p.hour_start() < cutoff]
+        for p in purged:
+            fs.delete(self._path(p.path), True)
+            log.info("purged archive partition %s (%d bytes)", p.path, p.size)
+        return purged
+
+    def erase_ids(self, ids: DataFrame) -> DataFrame:
+        """Remove every row whose id is in ``ids`` (column ``id``), rewriting only
+        the partitions that hold such rows. Returns rows erased per id."""
+        self._require_owned()
+        rows = self.read()
+        targets = ids.select("id").where(F.col("id").isNotNull()).distinct()
+        hit = rows.join(targets, "id", "left_semi")
+        erased = hit.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).persist()
+        touched = {tuple(r) for r in hit.select(*PARTITION_COLUMNS).distinct().collect()}
+        parts = [p for p in self.partitions() if p.values in touched]
+        if parts:
+            keep = [(*p.values,) for p in parts]
+            chosen = self.spark.createDataFrame(keep, "year int, month int, day int, hour int")
+            in_parts = rows.join(
+                F.broadcast(chosen), [rows[c].eqNullSafe(chosen[c]) for c in PARTITION_COLUMNS], "left_semi"
+            )
+            survivors = in_parts.join(targets, "id", "left_anti").select(*ARCHIVE_COLUMNS)
+            staged = self._staging_root()
+            write_archive(survivors, staged)
+            self._swap_in(staged, parts)
+        return erased

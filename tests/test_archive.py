@@ -11,6 +11,9 @@ CASES = [
     (archive.archive_backfill, archive_sql.ARCHIVE_ROWS_FROM_TOPIC_SQL),
     (archive.archive_duplicate_report, archive_sql.ARCHIVE_DUPLICATE_REPORT_SQL),
     (archive.archive_partition_inventory, archive_sql.ARCHIVE_PARTITION_INVENTORY_SQL),
+    (archive.archive_compaction, archive_sql.ARCHIVE_COMPACTION_SQL),
+    (archive.archive_retention_purge, archive_sql.ARCHIVE_RETENTION_PURGE_SQL),
+    (archive.subscriber_erasure, archive_sql.SUBSCRIBER_ERASURE_SQL),
 ]
 
 
@@ -29,3 +32,24 @@ def test_select_hour_pushes_filters_to_scan(spark, sf_small):
     plan = formatted_plan(archive.select_hour(spark, sf_small))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert pushed and "EqualTo(hour,20)" in pushed[0]
+
+
+def test_compaction_leaves_one_file_per_small_partition(spark, sf_small, tmp_path):
+    from cellmeter.sinks.archive_store import ArchiveStore
+    from cellmeter.sources import tables
+
+    store = ArchiveStore.create(tables.archive(spark, sf_small), str(tmp_path / "a"), files_per_hour=4)
+    before = store.read().count()
+    store.compact()
+    parts = store.partitions()
+    for p in parts:
+        files = [f for f in (tmp_path / "a").rglob("*.parquet") if str(f.parent).endswith(p.path.split("/data/")[1])]
+        assert len(files) == 1
+    assert store.read().count() == before
+
+
+def test_store_not_created_here_is_not_maintained(spark, tmp_path):
+    from cellmeter.sinks.archive_store import ArchiveStore
+
+    with pytest.raises(PermissionError):
+        ArchiveStore(spark, str(tmp_path)).compact()
