@@ -58,3 +58,25 @@ FROM hour_rows GROUP BY app, date
 UNION ALL
 SELECT 'over_quota', email, time_bucket(INTERVAL 1 HOUR, "timestamp") AS date, quota, CAST(sum(bytes) AS BIGINT)
 FROM hour_rows GROUP BY id, email, quota, date HAVING quota < sum(bytes)"""
+
+# The four hourly reports over the archive plus the decoded topic, in the common shape.
+def _all_rows_sql() -> str:
+    from cellmeter.plans.decoding_sql import DECODED
+
+    return (
+        "WITH"
+        + DECODED
+        + """,
+all_rows AS (
+  SELECT bytes, "timestamp", app, id, antenna_id FROM usage_archive
+  UNION ALL
+  SELECT bytes, "timestamp", app, id, antenna_id FROM decoded
+), hour_rows AS (
+  SELECT a.bytes, a."timestamp", a.app, a.id, a.antenna_id, s.email, s.quota
+  FROM all_rows a JOIN subscribers s ON a.id = s.id WHERE a."timestamp" IS NOT NULL
+)"""
+        + HOURLY_REPORTING_JOB_SQL.split(_HOUR_ROWS, 1)[1]
+    )
+
+
+HOURLY_REPORTS_INCREMENTAL_UPDATE_SQL = _all_rows_sql()

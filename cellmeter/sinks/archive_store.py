@@ -77,6 +77,19 @@ class ArchiveStore:
         if not self._owned:
             raise PermissionError("maintenance rewrites files; only a store created by this process is maintained")
 
+    def append_batch(self, rows: DataFrame, batch: str) -> bool:
+        """Append ``rows`` once under the name ``batch``; a repeat is skipped.
+
+        A marker written after the rows commit records the batch, so rerunning
+        the same batch adds nothing. Returns whether rows were appended.
+        """
+        marker = f"{self.root.rstrip('/')}/_batches/{batch}"
+        if self._exists(marker):
+            return False
+        write_archive(rows, self.root, mode="append")
+        self._fs().create(self._path(marker)).close()
+        return True
+
     def read(self) -> DataFrame:
         return read_archive(self.spark, self.root)
 
