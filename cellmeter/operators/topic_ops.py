@@ -46,42 +46,30 @@ def partition_offset_coverage(messages: DataFrame, bucket: int = OFFSET_BUCKET)
     )
 
 
-def _nearest_rank(counts: DataFrame, group: list[str], value: str, quantiles: dict[str, tuple[int, int]]) -> DataFrame:
-    """Exact nearest-rank quantiles from a (group, value, n) histogram.
-
-    ``quantiles`` maps an output name to q as a fraction num/den; the result is
-    the smallest value whose running count reaches q of the group's count.
-    """
-    ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(*group)
-    running = counts.withColumn("_run", F.sum("n").over(ordered)).withColumn("_tot", F.sum("n").over(total))
-    aggs = [
-        F.min(F.when(F.col("_run") * den >= F.col("_tot") * num, F.col(value))).alias(name)
-        for name, (num, den) in quantiles.items()
-    ]
-    return running.groupBy(*group).agg(*aggs)
-
-
 def ingest_lag_by_partition(messages: DataFrame) -> DataFrame:
     """Per partition and broker hour: records, median and p99 lag (s), late and ahead counts.
 
-    Percentiles are exact. Lags are first counted per distinct value, so the
-    ranking window spans distinct lags of a group, not its records.
+    Percentiles are exact nearest-rank values: the smallest lag whose running
+    count reaches q of the group's records. Lags are first counted per distinct
+    value, so the ranking window spans a group's distinct lags, not its records,
+    and every output column comes from that one ranked histogram.
     """
     decoded = decode(messages, keep=("kafka_partition", "ingest_ts")).where(F.col("timestamp").isNotNull())
     lag = (F.unix_micros("ingest_ts") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     rows = decoded.select("kafka_partition", hour_start(F.col("ingest_ts")).alias("hour"), lag.alias("lag"))
     group = ["kafka_partition", "hour"]
     counts = rows.groupBy(*group, "lag").agg(F.count(F.lit(1)).alias("n"))
-    quantiles = _nearest_rank(counts, group, "lag", {"median_lag": (1, 2), "p99_lag": (99, 100)})
-    summary = counts.groupBy(*group).agg(
-        F.sum("n").alias("records"),
+    ordered = Window.partitionBy(*group).orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_run", F.sum("n").over(ordered)).withColumn(
+        "_tot", F.sum("n").over(Window.partitionBy(*group))
+    )
+    return ranked.groupBy(*group).agg(
+        F.max("_tot").alias("records"),
+        F.min(F.when(F.col("_run") * 2 >= F.col("_tot"), F.col("lag"))).alias("median_lag"),
+        F.min(F.when(F.col("_run") * 100 >= F.col("_tot") * 99, F.col("lag"))).alias("p99_lag"),
         F.sum(F.when(F.col("lag") > 60, F.col("n")).otherwise(0)).alias("late_60s"),
         F.sum(F.when(F.col("lag") < 0, F.col("n")).otherwise(0)).alias("ahead"),
     )
-    return summary.join(quantiles, group).select(
-        *group, "records", "median_lag", "p99_lag", "late_60s", "ahead"
-    )
 
 
 def decode_errors_by_hour(messages: DataFrame) -> DataFrame:

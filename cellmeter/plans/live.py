@@ -87,24 +87,24 @@ def live_distinct_users_per_antenna_approx(spark: SparkSession, data_dir: str, r
 
 
 def live_metering_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three live serving tables as one: report, key, date, total."""
-    enriched = _enriched(spark, data_dir)
-    parts = []
-    for report, key, total in (
-        ("antenna", "antenna_id", "sum_antenna_bytes"),
-        ("user", "id", "sum_user_bytes"),
-        ("app", "app", "sum_app_bytes"),
-    ):
-        t = replay.live_totals(enriched, [key], total)
-        parts.append(
-            t.select(
-                F.lit(report).alias("report"),
-                F.col(key).cast("string").alias("key"),
-                F.col("window.start").alias("date"),
-                F.col(total).alias("total"),
-            )
-        )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """The three live serving tables as one: report, key, date, total.
+
+    Each counted event is tagged with its antenna, user and app keys and the
+    three totals come from one aggregation, so the topic is decoded once for
+    the events (and once for the watermarks) rather than once per report.
+    """
+    rows = replay.windowed_events(_enriched(spark, data_dir)).where(~F.col("late"))
+    keys = F.array(
+        F.struct(F.lit("antenna").alias("report"), F.col("antenna_id").cast("string").alias("key")),
+        F.struct(F.lit("user").alias("report"), F.col("id").cast("string").alias("key")),
+        F.struct(F.lit("app").alias("report"), F.col("app").cast("string").alias("key")),
+    )
+    tagged = rows.select(F.inline(keys), "window", "bytes", "final_watermark")
+    agg = tagged.groupBy("report", "key", "window").agg(
+        F.sum("bytes").alias("total"), F.max("final_watermark").alias("_final")
+    )
+    closed = agg.where(F.col("window.end") <= F.col("_final"))
+    return closed.select("report", "key", F.col("window.start").alias("date"), "total")
 
 
 def live_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
