@@ -187,18 +187,41 @@ def over_quota_streaks(archive: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def first_quota_breach_per_day(archive: DataFrame, users: DataFrame) -> DataFrame:
+    """Per id and day, the first event time at which a subscriber-hour's running bytes passed its quota.
+
+    Running sums are exact (bytes may be negative, so a sum can pass the quota
+    inside a minute and fall back) but no window spans a whole subscriber-hour:
+    minute totals give each minute's starting sum, and the running sum is then
+    taken over the events of one minute only. A hot subscriber therefore never
+    puts an hour of its traffic into one sort.
+    """
     rows = enrich_archive(archive, users).where(
         F.col("timestamp").isNotNull() & F.col("bytes").isNotNull() & F.col("quota").isNotNull()
     )
     group = ["id", "email", "quota", "hour"]
     # Rows with equal timestamps are added together before the running sum.
     per_ts = rows.groupBy(
-        "id", "email", "quota", hour_start(F.col("timestamp")).alias("hour"), "timestamp"
+        "id",
+        "email",
+        "quota",
+        hour_start(F.col("timestamp")).alias("hour"),
+        F.date_trunc("minute", "timestamp").alias("minute"),
+        "timestamp",
     ).agg(F.sum("bytes").alias("bytes"))
-    running = F.sum("bytes").over(
-        Window.partitionBy(*group).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_minute = per_ts.groupBy(*group, "minute").agg(F.sum("bytes").alias("_minute_bytes"))
+    before = Window.partitionBy(*group).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_minute.select(
+        *group, "minute", F.coalesce(F.sum("_minute_bytes").over(before), F.lit(0)).alias("_start")
+    )
+    within = Window.partitionBy(*group, "minute").orderBy("timestamp").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    breaches = per_ts.withColumn("running_bytes", running).where(F.col("running_bytes") > F.col("quota"))
+    # email may be NULL, so the columns are matched NULL-safely.
+    s_ = starts.select(*[F.col(c).alias(f"_s_{c}") for c in (*group, "minute")], "_start")
+    cond = [per_ts[c].eqNullSafe(s_[f"_s_{c}"]) for c in (*group, "minute")]
+    joined = per_ts.join(s_, cond).drop(*[f"_s_{c}" for c in (*group, "minute")])
+    running = joined.withColumn("running_bytes", F.col("_start") + F.sum("bytes").over(within))
+    breaches = running.where(F.col("running_bytes") > F.col("quota"))
     first = breaches.groupBy(*group).agg(F.min(F.struct("timestamp", "running_bytes")).alias("_b"))
     per_day = first.groupBy("id", day_of(F.col("hour")).alias("day")).agg(F.min("_b").alias("_b"))
     return per_day.select(
