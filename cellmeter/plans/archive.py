@@ -90,7 +90,7 @@ RETENTION_NOW = dt.datetime(2026, 3, 30, tzinfo=dt.timezone.utc)
 def archive_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Store the archive table with several files per hour, compact it, read it back."""
     prepare(spark)
-    store = ArchiveStore.create(tables.archive(spark, data_dir), work_dir(spark, "compaction"), files_per_hour=4)
+    store = ArchiveStore.create(tables.archive(spark, data_dir), work_dir(spark, "compaction"), files_per_hour=2)
     store.compact(target_file_bytes)
     return store.read()
 

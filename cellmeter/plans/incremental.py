@@ -17,7 +17,7 @@ from cellmeter.operators.enrich import enrich_archive
 from cellmeter.plans.hourly_job import REPORT_TABLES, hourly_reports, labelled
 from cellmeter.sinks import jdbc as jdbc_sink
 from cellmeter.sinks.archive_store import ArchiveStore
-from cellmeter.sinks.serving_files import ServingFiles, hour_key
+from cellmeter.sinks.serving_files import ServingFiles, day_key
 from cellmeter.sources.jdbc import JdbcTarget, read_table
 
 
@@ -54,11 +54,21 @@ def refresh_hours(
 def refresh_hour_files(
     store: ArchiveStore, new_events: DataFrame, users: DataFrame, serving: ServingFiles, batch: str
 ) -> int:
-    """Refresh hour-partitioned Parquet serving tables for the touched hours."""
-    hours, reports = _recompute(store, new_events, users, batch)
-    keys = [r[0] for r in hours.select(hour_key(F.col("hour"))).collect()]
-    for report, df in reports.items():
-        serving.replace_hours(df.checkpoint(eager=True), REPORT_TABLES[report], keys)
+    """Refresh day-partitioned Parquet serving tables for the days the new events touch.
+
+    Every hour of a touched day is recomputed; hours the events did not touch
+    come out as they were, so the tables equal a full recomputation.
+    """
+    store.append_batch(new_events, batch)
+    days = (
+        new_events.where(F.col("timestamp").isNotNull()).select(day_key(F.col("timestamp")).alias("_day")).distinct()
+    )
+    # One row per touched day: bounded by the time span, not by traffic.
+    keys = [r[0] for r in days.collect()]
+    archive = store.read()
+    rows = archive.join(F.broadcast(days), day_key(archive["timestamp"]) == days["_day"], "left_semi")
+    for report, df in hourly_reports(enrich_archive(rows, users)).items():
+        serving.replace_days(df.checkpoint(eager=True), REPORT_TABLES[report], keys)
     return len(keys)
 
 

@@ -1,10 +1,11 @@
-"""Serving tables kept as Parquet, partitioned by clock hour.
+"""Serving tables kept as Parquet, partitioned by UTC day.
 
 An alternative to a relational serving database for the hourly reports: each
-table is a folder partitioned by ``hour_key`` (hours since 1970, so any
-timestamp fits), and replacing an hour means deleting its partition directory
-and appending the recomputed rows. Tables are created by this class, which only
-ever deletes hour partitions of tables it created.
+table is a folder partitioned by ``day_key`` (days since 1970, so any timestamp
+fits), and replacing a day means deleting its partition directory and appending
+the recomputed rows of that day. Day partitions keep the file count at one per
+table and day rather than one per hour. Tables are created by this class, which
+only ever deletes day partitions of tables it created.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HOUR_KEY = "hour_key"
+DAY_KEY = "day_key"
 
 
-def hour_key(ts: Column) -> Column:
-    return F.floor(F.unix_seconds(ts) / 3600).cast("long")
+def day_key(ts: Column) -> Column:
+    return F.floor(F.unix_seconds(ts) / 86400).cast("long")
 
 
 @dataclass
@@ -34,19 +35,19 @@ class ServingFiles:
         return f"{self.root.rstrip('/')}/{table}"
 
     def append(self, df: DataFrame, table: str, date_col: str = "date") -> None:
-        df.withColumn(HOUR_KEY, hour_key(F.col(date_col))).write.mode("append").partitionBy(HOUR_KEY).parquet(
+        df.withColumn(DAY_KEY, day_key(F.col(date_col))).write.mode("append").partitionBy(DAY_KEY).parquet(
             self.path(table)
         )
 
-    def delete_hours(self, table: str, keys: list[int]) -> None:
+    def delete_days(self, table: str, keys: list[int]) -> None:
         for k in keys:
-            fs, p = self._fs_path(f"{self.path(table)}/{HOUR_KEY}={k}")
+            fs, p = self._fs_path(f"{self.path(table)}/{DAY_KEY}={k}")
             fs.delete(p, True)
 
-    def replace_hours(self, df: DataFrame, table: str, keys: list[int], date_col: str = "date") -> None:
-        """Delete the given hours of ``table``, then append ``df`` (the recomputed rows)."""
-        self.delete_hours(table, keys)
+    def replace_days(self, df: DataFrame, table: str, keys: list[int], date_col: str = "date") -> None:
+        """Delete the given days of ``table``, then append ``df`` (their recomputed rows)."""
+        self.delete_days(table, keys)
         self.append(df, table, date_col)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table)).drop(HOUR_KEY)
+        return self.spark.read.parquet(self.path(table)).drop(DAY_KEY)
