@@ -42,7 +42,7 @@ decoded AS (
          WHEN json_type(j, '$.timestamp') IN """
     + _NUMS
     + """
-         THEN CAST(make_timestamp(CAST(trunc(CAST(json_extract_string(j, '$.timestamp') AS DECIMAL(38, 9)) * 1000000) AS BIGINT)) AS TIMESTAMPTZ)
+         THEN make_timestamp(CAST(trunc(CAST(json_extract_string(j, '$.timestamp') AS DECIMAL(38, 9)) * 1000000) AS BIGINT)) AT TIME ZONE 'UTC'
     END AS "timestamp",
     """
     + _text("app")

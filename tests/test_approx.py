@@ -54,3 +54,21 @@ def test_heavy_users_meet_share_bounds(spark, sf_mid):
             assert key in got and abs(got[key] - share) <= 0.002
     for key, est in got.items():
         assert exact[key] >= 0.005
+
+
+def test_live_distinct_users_within_bounds(spark, sf_mid):
+    from cellmeter.plans import live
+    from cellmeter.streaming import replay
+
+    est = live.live_distinct_users_per_antenna_approx(spark, sf_mid)
+    enriched = replay.live_enriched(tables.messages(spark, sf_mid), tables.subscribers(spark, sf_mid))
+    rows = replay.windowed_events(enriched, window="5 minutes").where(~F.col("late"))
+    exact = rows.groupBy("antenna_id", F.col("window.start").alias("date")).agg(
+        F.count_distinct("id").alias("users"), F.max("final_watermark").alias("fw"), F.max("window.end").alias("end")
+    ).where(F.col("end") <= F.col("fw"))
+    joined = est.join(exact, [est["antenna_id"].eqNullSafe(exact["antenna_id"]), est["date"] == exact["date"]], "full_outer")
+    got = joined.collect()
+    assert got and len(got) == est.count() == exact.count()
+    for r in got:
+        n, e = r["users"], r["users_estimate"]
+        assert abs(e - n) <= (1 if n < 20 else 0.05 * n)
