@@ -143,3 +143,64 @@ def live_hourly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "live_bytes",
         (batch_part - live_part).alias("diff"),
     )
+
+
+def _streamed(spark: SparkSession, data_dir: str, reports: tuple[str, ...], restart: bool) -> tuple:
+    from cellmeter.session import work_dir
+    from cellmeter.sources.jdbc import target_from_env
+    from cellmeter.streaming.live import LiveJobConfig
+    from cellmeter.streaming.topic_replay import broker_hours, replay_through_live_job
+
+    prepare(spark)
+    messages = tables.messages(spark, data_dir)
+    users = tables.subscribers(spark, data_dir)
+    root = work_dir(spark, "live-job")
+    target = target_from_env(spark, "live-serving")
+    config = LiveJobConfig(archive_root=f"{root}/archive", checkpoint_root=f"{root}/checkpoints", target=target)
+    groups = None
+    if restart:
+        hours = broker_hours(messages)
+        groups = [hours[:24], hours[24:]]
+    replay_through_live_job(messages, users, config, f"{root}/topic", reports=reports, hour_groups=groups)
+    return target, config
+
+
+def _serving_union(spark: SparkSession, target, reports: tuple[str, ...]) -> DataFrame:
+    from cellmeter.sources.jdbc import read_table
+    from cellmeter.streaming.live import REPORT_KEYS, REPORT_TABLES
+    from cellmeter.schemas import LIVE_TABLES
+
+    parts = []
+    for report in reports:
+        table = REPORT_TABLES[report]
+        key, total = REPORT_KEYS[report], LIVE_TABLES[table][1]
+        df = read_table(spark, target, table)
+        parts.append(
+            df.select(
+                F.lit(report).alias("report"), F.col(key).cast("string").alias("key"), "date", F.col(total).alias("total")
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def live_metering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming live job over the recorded topic; return the three serving tables."""
+    target, _ = _streamed(spark, data_dir, ("antenna", "user", "app"), restart=False)
+    return _serving_union(spark, target, ("antenna", "user", "app"))
+
+
+def live_metering_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As live_metering_job, stopped after the first 24 broker hours and restarted."""
+    target, _ = _streamed(spark, data_dir, ("antenna", "user", "app"), restart=True)
+    return _serving_union(spark, target, ("antenna", "user", "app"))
+
+
+def jdbc_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the live per-app totals into a serving table; return the table."""
+    from cellmeter.sources.jdbc import read_table
+
+    target, _ = _streamed(spark, data_dir, ("app",), restart=False)
+    return read_table(spark, target, "bytes_agg_app").select("app", "date", "sum_app_bytes")
