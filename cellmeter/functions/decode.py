@@ -86,7 +86,11 @@ _TYPED = {
 
 
 def decode_frame(
-    df: DataFrame, value: str = "value", keep: Sequence[str] = (), diagnostics: bool = False
+    df: DataFrame,
+    value: str = "value",
+    keep: Sequence[str] = (),
+    diagnostics: bool = False,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """``keep`` columns of ``df``, then the five event fields decoded from ``value``.
 
@@ -94,27 +98,31 @@ def decode_frame(
     steps are separate projections so that the parsed value is shared rather
     than re-evaluated for every field.
 
+    ``fields`` limits decoding to some of the five fields (in payload order).
     With ``diagnostics`` two more columns follow: ``parsed`` (the payload is
     one JSON object) and ``timestamp_kind`` (the JSON type of the timestamp
     member as Spark names it, ``NULL`` for a JSON null, NULL when missing).
     """
     keep = list(keep)
+    typed_fields = {f: fn for f, fn in _TYPED.items() if fields is None or f in fields}
+    if diagnostics and "timestamp" not in typed_fields:
+        typed_fields["timestamp"] = _TYPED["timestamp"]
     parsed = df.select(*keep, parse_payload(F.col(value)).alias("_obj"))
     members = parsed.select(
         *keep,
         F.col("_obj").isNotNull().alias("_parsed"),
-        *[_member(F.col("_obj"), f).alias(f"_m_{f}") for f in _TYPED],
+        *[_member(F.col("_obj"), f).alias(f"_m_{f}") for f in typed_fields],
     )
     kinds = members.select(
         *keep,
         "_parsed",
-        *[F.col(f"_m_{f}") for f in _TYPED],
-        *[F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in _TYPED],
+        *[F.col(f"_m_{f}") for f in typed_fields],
+        *[F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in typed_fields],
     )
     # The typed fields leave through a generator (one struct per row). A filter on
     # a decoded field cannot be pushed below a generator, so it stays above the
     # decoding instead of being rewritten into a second copy of the whole parse.
-    fields = [fn(F.col(f"_m_{f}"), F.col(f"_k_{f}")).alias(f) for f, fn in _TYPED.items()]
+    out = [fn(F.col(f"_m_{f}"), F.col(f"_k_{f}")).alias(f) for f, fn in typed_fields.items()]
     if diagnostics:
-        fields += [F.col("_parsed").alias("parsed"), F.col("_k_timestamp").alias("timestamp_kind")]
-    return kinds.select(*keep, F.inline(F.array(F.struct(*fields))))
+        out += [F.col("_parsed").alias("parsed"), F.col("_k_timestamp").alias("timestamp_kind")]
+    return kinds.select(*keep, F.inline(F.array(F.struct(*out))))

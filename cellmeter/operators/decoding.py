@@ -10,13 +10,17 @@ from cellmeter.schemas import EVENT_FIELDS
 
 
 def decode(
-    messages: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset"), diagnostics: bool = False
+    messages: DataFrame,
+    keep: tuple[str, ...] = ("kafka_partition", "kafka_offset"),
+    diagnostics: bool = False,
+    fields: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """One row per record: the ``keep`` columns, then the five event fields.
 
-    ``diagnostics`` adds ``parsed`` and ``timestamp_kind`` (see ``decode_frame``).
+    ``diagnostics`` adds ``parsed`` and ``timestamp_kind``, ``fields`` limits the
+    decoded fields (see ``decode_frame``).
     """
-    return decode_frame(messages, "value", keep, diagnostics)
+    return decode_frame(messages, "value", keep, diagnostics, fields)
 
 
 def with_calendar(events: DataFrame) -> DataFrame:

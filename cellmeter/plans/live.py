@@ -22,28 +22,41 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.live_enriched(tables.messages(spark, data_dir), tables.subscribers(spark, data_dir))
 
 
+def _marks_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counted records decoded with only timestamp and id, for the watermarks."""
+    return replay.live_enriched(
+        tables.messages(spark, data_dir), tables.subscribers(spark, data_dir), fields=("timestamp", "id")
+    )
+
+
 def _report(df: DataFrame, key: str, total: str) -> DataFrame:
     return df.select(key, F.col("window.start").alias("date"), total)
 
 
 def live_antenna_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = replay.live_totals(_enriched(spark, data_dir), ["antenna_id"], "sum_antenna_bytes")
+    totals = replay.live_totals(
+        _enriched(spark, data_dir), ["antenna_id"], "sum_antenna_bytes", marks_from=_marks_source(spark, data_dir)
+    )
     return _report(totals, "antenna_id", "sum_antenna_bytes")
 
 
 def live_user_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = replay.live_totals(_enriched(spark, data_dir), ["id"], "sum_user_bytes")
+    totals = replay.live_totals(
+        _enriched(spark, data_dir), ["id"], "sum_user_bytes", marks_from=_marks_source(spark, data_dir)
+    )
     return _report(totals, "id", "sum_user_bytes")
 
 
 def live_app_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = replay.live_totals(_enriched(spark, data_dir), ["app"], "sum_app_bytes")
+    totals = replay.live_totals(
+        _enriched(spark, data_dir), ["app"], "sum_app_bytes", marks_from=_marks_source(spark, data_dir)
+    )
     return _report(totals, "app", "sum_app_bytes")
 
 
 def live_late_events(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
     """Events the live totals drop; the dropped-row count is observed as ``dropped``."""
-    late = replay.late_events(_enriched(spark, data_dir))
+    late = replay.late_events(_enriched(spark, data_dir), marks_from=_marks_source(spark, data_dir))
     obs = observation or Observation("live_late_events")
     return late.observe(obs, F.count(F.lit(1)).alias("dropped"))
 
@@ -93,7 +106,8 @@ def live_metering_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     three totals come from one aggregation, so the topic is decoded once for
     the events (and once for the watermarks) rather than once per report.
     """
-    rows = replay.windowed_events(_enriched(spark, data_dir)).where(~F.col("late"))
+    rows = replay.windowed_events(_enriched(spark, data_dir), marks_from=_marks_source(spark, data_dir))
+    rows = rows.where(~F.col("late"))
     keys = F.array(
         F.struct(F.lit("antenna").alias("report"), F.col("antenna_id").cast("string").alias("key")),
         F.struct(F.lit("user").alias("report"), F.col("id").cast("string").alias("key")),
