@@ -56,7 +56,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -11,6 +11,7 @@ Only co-occurrence in several different contexts counts as evidence, so copies o
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -123,6 +124,29 @@ def _spans_and_terms(docs: DataFrame, window: int) -> DataFrame:
     return map_batches(docs.select("doc_id", "text_key", "text"), batch, schema)
 
 
+#: Terms that are sent to every task; of more, all words are counted and joined.
+MAX_SHARED_TERMS = 200_000
+
+
+def _texts_with(terms: DataFrame, docs: DataFrame) -> DataFrame:
+    """(term, with_term): in how many texts of the corpus each term occurs, counted batch by batch first."""
+    few = terms.count() <= MAX_SHARED_TERMS
+    wanted = frozenset(r["term"] for r in terms.collect()) if few else None
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
+        counts: Counter[str] = Counter()
+        for text in texts_of(rows):
+            words = set(_TERM.findall(text.lower()))
+            counts.update(words if shared.value is None else words & shared.value)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["term", "n"]
+        )
+
+    counted = map_batches(docs.select("text"), batch, "term string, n long")
+    return counted.join(terms, "term", "left_semi").groupBy("term").agg(F.sum("n").alias("with_term"))
+
+
 def _disclosing_terms(docs: DataFrame, nearby: DataFrame, settings: Disclosure) -> DataFrame:
     """(entity, term) pairs of ``nearby`` in which the term discloses the entity."""
     together = nearby.groupBy("entity", "term").agg(
@@ -130,15 +154,7 @@ def _disclosing_terms(docs: DataFrame, nearby: DataFrame, settings: Disclosure)
     )
     together = saved(together.where(F.col("contexts") >= settings.contexts), "entity-terms")
     entities = nearby.groupBy("entity").agg(F.count_distinct("text_key").alias("with_entity"))
-    # How often the terms occur is counted over the whole corpus.
-    terms = together.select("term").distinct()
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    with_term = (
-        docs.select(F.explode(words).alias("term"))
-        .join(terms, "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
+    with_term = _texts_with(together.select("term").distinct(), docs)
     total = F.lit(float(max(2, docs.count())))
     share = F.least(F.col("both") / F.col("with_term"), F.lit(1.0))
     known = F.log(total / F.col("with_entity"))

@@ -51,7 +51,9 @@ class Vocabulary:
     joins: np.ndarray
     joined: np.ndarray
     order: np.ndarray
-    raw: list[bytes]
+    raw_bytes: np.ndarray
+    raw_begins: np.ndarray
+    raw_sizes: np.ndarray
     byte_ids: list[int]
     characters: dict[int, str]
     by_code: np.ndarray
@@ -97,7 +99,11 @@ def vocabulary(model: bytes) -> Vocabulary:
     for text, i in symbols.items():
         if len(text) == 1:
             by_code[ord(text)] = i
-    return Vocabulary(symbols, size, joins.copy(), joined.copy(), order, raw, byte_ids, characters, by_code)
+    raw_sizes = np.array([len(r) for r in raw], np.int64)
+    return Vocabulary(
+        symbols, size, joins.copy(), joined.copy(), order,
+        np.frombuffer(b"".join(raw), np.uint8), np.cumsum(raw_sizes) - raw_sizes, raw_sizes, byte_ids, characters, by_code,
+    )
 
 
 def _ranked(left: np.ndarray, right: np.ndarray, places: np.ndarray, keys: np.ndarray, voc: Vocabulary, rate: float):
@@ -202,7 +208,7 @@ def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _with_bytes(symbols: np.ndarray, sizes: np.ndarray, voc: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The same with characters that are no piece spelled in byte pieces."""
-    odd = np.flatnonzero((symbols < 0) | (symbols >= len(voc.raw)))
+    odd = np.flatnonzero((symbols < 0) | (symbols >= len(voc.raw_sizes)))
     if not len(odd):
         return symbols, sizes
     chars = [chr(~s) if s < 0 else voc.characters[s] for s in symbols[odd].tolist()]
@@ -245,31 +251,45 @@ def encode_texts(texts: list[str], voc: Vocabulary, dropout: Dropout) -> tuple[n
     return ids, np.append(0, np.cumsum(sizes[order]))[np.cumsum([len(u) for u in used], dtype=np.int64)]
 
 
-def decode_pieces(ids: list[int], voc: Vocabulary) -> str:
-    return b"".join(map(voc.raw.__getitem__, ids)).decode()[1:]
+def decode_pieces(ids: np.ndarray, ends: np.ndarray, voc: Vocabulary) -> list[str]:
+    """The texts that stretches of ``ids`` stand for; ``ends`` tells where each one ends."""
+    begins, sizes = voc.raw_begins[ids], voc.raw_sizes[ids]
+    spelled = voc.raw_bytes[_ranges(begins, sizes)].tobytes()
+    limits = np.append(0, np.append(0, np.cumsum(sizes))[ends]).tolist()
+    # The first space was put there by the encoder.
+    return [spelled[a + 1 : b].decode() for a, b in zip(limits, limits[1:])]
 
 
-def encode_documents(docs: DataFrame, model: bytes, dropout: Dropout = Dropout()) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model: bytes, dropout: Dropout = Dropout(), decoded: bool = False
+) -> DataFrame:
     """One row (doc_id, pieces) per row of ``docs`` (doc_id, text), with the piece ids of the whole text.
 
     A missing text counts as empty and has no pieces. Rows with equal text have equal pieces.
-    Other columns are ignored. ``model`` is the content of a SentencePiece BPE model file.
+    Other columns are ignored. ``model`` is the content of a SentencePiece BPE model file. With ``decoded``, the
+    pieces are decoded in the same pass, and their text is a third column.
     """
+    names = ["doc_id", "pieces", "text"][: 2 + decoded]
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
-        ids, ends = encode_texts(texts_of(rows), vocabulary(model), dropout)
+        voc = vocabulary(model)
+        ids, ends = encode_texts(texts_of(rows), voc, dropout)
         pieces = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids, pa.int32()))
-        return pa.RecordBatch.from_arrays([rows.column("doc_id"), pieces], ["doc_id", "pieces"])
+        text = [pa.array(decode_pieces(ids, ends, voc), pa.string())] if decoded else []
+        return pa.RecordBatch.from_arrays([rows.column("doc_id"), pieces, *text], names)
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), batch, "doc_id long, pieces array<int>")
+    schema = "doc_id long, pieces array<int>" + ", text string" * decoded
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), batch, schema)
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` (doc_id, pieces) with the text that the pieces stand for; no pieces give an empty text."""
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
-        voc = vocabulary(model)
-        texts = [decode_pieces(ids or [], voc) for ids in rows.column("pieces").to_pylist()]
+        lists = rows.column("pieces").fill_null([])
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum([len(x) for x in lists], dtype=np.int64)
+        texts = decode_pieces(ids, ends, vocabulary(model))
         return pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], ["doc_id", "pieces", "text"])
 
     return map_batches(encoded.select("doc_id", "pieces"), batch, "doc_id long, pieces array<int>, text string")

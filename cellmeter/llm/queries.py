@@ -109,7 +109,7 @@ def dropout_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with merge-dropout, decode it again, and compare."""
     docs = read_table(spark, data_dir, "documents")
     model = vocabulary_bytes("piece_bpe_32k.model")
-    decoded = pieces.decode_documents(pieces.encode_documents(docs, model), model)
+    decoded = pieces.encode_documents(docs, model, decoded=True)
     return decoded.select(
         "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("decoded_sha256")
     )

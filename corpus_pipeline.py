@@ -39,8 +39,7 @@ def sanitise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts with merge-dropout; ``text`` is what the pieces decode to."""
-    model = vocabulary_bytes("piece_bpe_32k.model")
-    return pieces.decode_documents(pieces.encode_documents(docs, model), model)
+    return pieces.encode_documents(docs, vocabulary_bytes("piece_bpe_32k.model"), decoded=True)
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
