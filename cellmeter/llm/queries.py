@@ -16,6 +16,7 @@ from cellmeter.llm import (
     near_duplicates,
     personal_data,
     pieces,
+    repeated_text,
     secrets,
     token_counts,
     warc,
@@ -125,3 +126,15 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(_of_kinds("spans", *known)), 256).alias("base_sha256"),
         _listed("spans").alias("spans"),
     )
+
+
+def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the long passages that start earlier in the corpus."""
+    found = repeated_text.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
