@@ -16,7 +16,7 @@ hub can only be linked with each other if they share edits of it, so only such p
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -215,37 +215,53 @@ def _hubs(buckets: DataFrame) -> DataFrame:
     )
 
 
-def _lone_edits(compared: DataFrame, shared: DataFrame) -> DataFrame:
-    """(a, b, lone): edits of each compared pair that are not among the ``shared`` ones."""
-    known = shared.groupBy("a", "b").agg(F.count("*").alias("n"))
-    return compared.join(known, ["a", "b"]).select("a", "b", (F.size("edits") - F.col("n")).alias("lone"))
+def _centred(compared: DataFrame) -> DataFrame:
+    """(a, centre): for each hub with unlinked members, the member nearest to what most of them have in common.
 
-
-def _open_pairs(buckets: DataFrame, tested: DataFrame, likely: DataFrame, compared: DataFrame) -> DataFrame:
-    """Pairs of a bucket that may be linked though one of them is not linked with the bucket's hub.
-
-    If that one is near the hub, it must share edits with its partner, and is only paired with members that do. The few
-    that are far from the hub are paired with every member. Pairs in one component already are left out.
+    Seen from another hub, all members share the edits that undo the hub's own.
     """
-    edits = compared.select("a", "b", "linked", "checked", F.explode("edits").alias("edit"))
-    common = edits.groupBy("a", "edit").agg(
-        F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("unlinked")
-    )
-    edits = edits.join(common.where("members > 1 and unlinked > 0"), ["a", "edit"])
-    # Edits that one member alone has cannot be shared; they stand before all others in the order.
-    order = Window.partitionBy("a", "b").orderBy("members", "edit")
-    edits = edits.join(_lone_edits(compared, edits), ["a", "b"]).withColumn(
-        "place", F.row_number().over(order) + F.col("lone")
-    )
+    groups = compared.groupBy("a").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("unlinked"))
+    groups = groups.where("unlinked > 0 and members > 2")
+    edits = compared.join(groups, "a").select("a", "b", "members", F.explode("edits").alias("edit"))
+    common = edits.groupBy("a", "edit", "members").agg(F.count("*").alias("n")).where("2 * n > members")
+    undone = common.groupBy("a").agg(F.count("*").alias("hub_edits"))
+    shared = edits.join(common.select("a", "edit"), ["a", "edit"]).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    own = compared.join(shared, ["a", "b"]).join(undone, "a")
+    own = own.withColumn("own", F.size("edits") - 2 * F.col("shared") + F.col("hub_edits")).where("own < hub_edits")
+    return own.groupBy("a").agg(F.min(F.struct("own", "b")).alias("least")).select("a", F.col("least.b").alias("centre"))
+
+
+def _sharing_edits(compared: DataFrame) -> DataFrame:
+    """Pairs (x, y) of members of one hub of which x is not linked with the hub, and that share one of the edits
+    that y must be checked for, the rarest first."""
+    edits = compared.select("a", "b", "linked", "checked", F.size("edits").alias("all"), F.explode("edits").alias("edit"))
+    known = edits.groupBy("a", "edit").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("unlinked"))
+    edits = edits.join(known.where("members > 1 and unlinked > 0"), ["a", "edit"])
+    # Edits that no other member has, or no unlinked one, stand before all others in the order.
+    member = Window.partitionBy("a", "b")
+    place = F.row_number().over(member.orderBy("members", "edit")) + F.col("all") - F.count("*").over(member)
+    edits = edits.withColumn("place", place)
     unlinked = edits.where(~F.col("linked")).select("a", "edit", F.col("b").alias("x"))
     checked = edits.where("place <= checked").select("a", "edit", F.col("b").alias("y"))
-    near = unlinked.join(checked, ["a", "edit"]).where("x <> y").select("x", "y")
+    return unlinked.join(checked, ["a", "edit"]).where("x <> y").select("x", "y")
 
+
+def _open_pairs(
+    tested: DataFrame, likely: DataFrame, compared: DataFrame, centred: DataFrame
+) -> DataFrame:
+    """Pairs of a bucket that may be linked though one of them is not linked with the bucket's hub.
+
+    If that one is near the hub, it must share edits with its partner, and is only paired with members that do. If it is
+    far from the hub, its partner cannot be linked with the hub either. Pairs in one component already are left out.
+    """
+    near = _sharing_edits(centred)
     far = tested.join(likely, ["a", "b"], "left_anti").select("bucket", F.col("b").alias("x"))
-    far = far.join(buckets.select("bucket", F.col("node").alias("y")), "bucket").where("x <> y").select("x", "y")
+    unlinked = tested.join(compared.where("linked"), ["a", "b"], "left_anti").select("bucket", F.col("b").alias("y"))
+    far = far.join(unlinked, "bucket").where("x <> y").select("x", "y")
 
     pairs = near.unionByName(far).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    done = tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    done = compared.select("a", "b").unionByName(tested.select("a", "b"))
+    done = done.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = pairs.join(done, ["a", "b"], "left_anti")
     found = connected_components(compared.where("linked"))
     for side in ("a", "b"):
@@ -286,9 +302,18 @@ def near_duplicate_components(docs: DataFrame, settings: NearDuplicates = NearDu
         buckets.join(_hubs(buckets), "bucket").where("node <> hub").select("bucket", F.col("hub").alias("a"), F.col("node").alias("b")),
         "pairs",
     )
-    likely = _likely(tested.select("a", "b").distinct(), classes, settings)
+    # Distances obey the triangle inequality: a pair under this lower limit has no linked neighbour in common.
+    near = replace(settings, percent=max(0, 2 * settings.percent - 100))
+    likely = _likely(tested.select("a", "b").distinct(), classes, near)
     compared = _compared(likely, texts, settings)
-    open_pairs = saved(_open_pairs(buckets, tested, likely, compared), "pairs")
+    centres = saved(_centred(compared), "centres")
+    moved = compared.join(centres, "a")
+    moved = moved.select("b", "centre").unionByName(centres.select(F.col("a").alias("b"), "centre"))
+    moved = moved.where("b <> centre").select(F.col("centre").alias("a"), "b").distinct()
+    moved = _compared(saved(moved, "pairs"), texts, settings)
+    centred = compared.join(centres, "a", "left_anti").join(moved, ["a", "b"], "left_anti").unionByName(moved)
+    compared = compared.unionByName(moved)
+    open_pairs = saved(_open_pairs(tested, likely, compared, centred), "pairs")
     rest = _compared(_likely(open_pairs, classes, settings), texts, settings)
     links = compared.unionByName(rest).where("linked")
 
