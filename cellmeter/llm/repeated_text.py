@@ -3,7 +3,7 @@
 Every string of 100 bytes that also starts earlier in the corpus is found by merging Burrows-Wheeler
 orders of text shards:
 
-1. Each 100-byte string holds an anchor: of its 24-byte strings, the one with the least hash. Equal strings have
+1. Each 100-byte string holds an anchor: of its 32-byte strings, the one with the least hash. Equal strings have
    equal anchors, so only the text around anchors that occur twice can repeat. That text is cut into
    segments, and segments with one anchor meet in one task.
 2. A task takes its segments in shards. At first, the shards' suffixes stand one after the other. Each
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cellmeter.llm.common import bound_batches, map_batches, mix64, saved, texts_of
 
 LENGTH = 100
-ANCHOR = 24
+ANCHOR = 32
 _WINDOW = LENGTH - ANCHOR + 1
 
 #: Segments that a task merges at once, which bounds its memory.
@@ -42,13 +42,10 @@ def anchor_runs(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(text) < LENGTH:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     grams, length, factor = text.astype(np.uint64) + np.uint64(1), 1, np.uint64(0x9E3779B97F4A7C15)
-    parts = {1: grams}
-    while length * 2 <= ANCHOR:
+    while length < ANCHOR:  # a power of two
         grams = grams[:-length] * factor + grams[length:]
         factor, length = factor * factor, length * 2
-        parts[length] = grams
-    rest = ANCHOR - length  # 24 = 16 + 8
-    hashes = mix64(parts[length][: len(text) - ANCHOR + 1] * np.uint64(0xD6E8FEB86659FD93) + parts[rest][length:])
+    hashes = mix64(grams)
     # The position in the low bits makes the first of equal hashes the least, and tells where it is.
     bits = np.uint64(max(1, len(hashes).bit_length()))
     least = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
@@ -63,20 +60,21 @@ def anchor_runs(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def merged_intervals(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the suffixes at ``starts`` by their first 100 bytes, and where a new interval of equal ones begins.
+    """Order of the suffixes at ``starts`` (ascending) by their first 100 bytes, and where an interval of equal ones begins.
 
-    Two bytes are put in front in each step.
+    Two bytes are put in front in each step. Neighbours whose common prefix has 100 bytes share an interval.
     """
     pairs = (text[:-1].astype(np.uint16) << np.uint16(8)) | text[1:]
-    order = np.arange(len(starts))
-    interval = np.zeros(len(starts), np.int32)  # of the suffixes, in their order
+    at = starts.astype(np.int32)
     for offset in range(LENGTH - 2, -1, -2):
-        front = pairs[starts[order] + offset]
-        moved = np.argsort(front, kind="stable")
-        order, front, interval = order[moved], front[moved], interval[moved]
-        new = np.append(False, (front[1:] != front[:-1]) | (interval[1:] != interval[:-1]))
-        interval = np.cumsum(new, dtype=np.int32)
-    return order, np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
+        at = at[np.argsort(pairs[at + offset], kind="stable")]
+    fours = (pairs[:-2].astype(np.uint32) << np.uint32(16)) | pairs[2:]
+    equal = np.arange(1, len(at))
+    for offset in range(0, LENGTH, 4):
+        equal = equal[fours[at[equal] + offset] == fours[at[equal - 1] + offset]]
+    new = np.ones(len(at), bool)
+    new[equal] = False
+    return np.searchsorted(starts, at), np.flatnonzero(new)
 
 
 Segment = tuple[int, int, int, bytes]
@@ -121,23 +119,26 @@ def _table(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
 
 
 def _runs(docs: DataFrame) -> DataFrame:
-    """(anchor, doc_id, tag, start, starts, again) of all documents. Of an anchor that occurs again in its batch,
-    all runs are marked, but only the first is sent to be compared with other batches."""
+    """(anchor, doc_id, tag, start, starts, again, meet) of all documents.
+
+    Runs whose anchor occurs again in their batch are marked. Only the first of them has to meet other batches' runs of
+    that anchor, in the task given by ``meet``; the others go anywhere.
+    """
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
         found = [anchor_runs(np.frombuffer(t.encode(), np.uint8)) for t in texts_of(rows)]
         anchors, starts, counts = (np.concatenate(part) for part in zip(*found))
         row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
         _, first, place, times = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
-        leads = np.zeros(len(anchors), bool)
-        leads[first] = True
+        meet = mix64(anchors + np.arange(1, len(anchors) + 1, dtype=np.uint64))
+        meet[first] = anchors[first]
         columns = [anchors.view(np.int64), *(rows.column(c).to_numpy()[row] for c in ("doc_id", "tag")), starts, counts]
         return pa.RecordBatch.from_arrays(
-            [*map(pa.array, columns), pa.array(times[place] > 1), pa.array(leads)],
-            ["anchor", "doc_id", "tag", "start", "starts", "again", "leads"],
+            [*map(pa.array, columns), pa.array(times[place] > 1), pa.array(meet.view(np.int64))],
+            ["anchor", "doc_id", "tag", "start", "starts", "again", "meet"],
         )
 
-    return map_batches(docs, batch, f"anchor long, {_PLACE}, starts long, again boolean, leads boolean")
+    return map_batches(docs, batch, f"anchor long, {_PLACE}, starts long, again boolean, meet long")
 
 
 def _repeated_runs(runs: DataFrame) -> DataFrame:
@@ -149,8 +150,8 @@ def _repeated_runs(runs: DataFrame) -> DataFrame:
         held = None  # the last row of the batch before
         for rows in batches:
             rows = pa.Table.from_batches([*([held] if held else []), rows]).combine_chunks().to_batches()[0]
-            anchors = rows.column("anchor").to_numpy()
-            same = anchors[1:] == anchors[:-1]
+            meet = rows.column("meet").to_numpy()
+            same = meet[1:] == meet[:-1]
             keep = np.append(False, same) | np.append(same, False) | rows.column("again").to_numpy(zero_copy_only=False)
             last = rows.slice(rows.num_rows - 1)
             # The last row waits for what follows, and remembers what came before.
@@ -160,10 +161,9 @@ def _repeated_runs(runs: DataFrame) -> DataFrame:
         if held and held.column("again")[0].as_py():
             yield held.select(columns)
 
-    # After the marking, an anchor has one row for each batch at most, however common it is.
-    leads = runs.where("leads").select(*columns, "again").repartition("anchor").sortWithinPartitions("anchor")
-    found = leads.mapInArrow(shared, f"anchor long, {_PLACE}, starts long")
-    return found.unionByName(runs.where("again and not leads").select(*columns))
+    # However common an anchor is, one run of each batch at most comes to the same task.
+    rows = runs.repartition("meet").sortWithinPartitions("meet")
+    return rows.mapInArrow(shared, f"anchor long, {_PLACE}, starts long")
 
 
 def _segments(docs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -240,7 +240,9 @@ def _spans(segments: DataFrame, anchor_segments: int) -> DataFrame:
             yield _table([(*s, None) for s in repeated_spans(held)], names, types)
 
     bound_batches(segments.sparkSession)
-    rows = segments.repartition("anchor").sortWithinPartitions("anchor")
+    # Segments without content need no task in common, so a common passage does not fill one.
+    meet = F.when(F.col("content").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
+    rows = segments.withColumn("meet", meet).repartition("meet").sortWithinPartitions("meet").drop("meet")
     return rows.mapInArrow(merge, f"{_PLACE}, end long, string binary")
 
 
