@@ -204,14 +204,14 @@ def _compared(likely: DataFrame, texts: DataFrame, settings: NearDuplicates) ->
 
 
 def _hubs(buckets: DataFrame) -> DataFrame:
-    """(bucket, hub): the member that shares the most buckets, which is the original if it is there."""
+    """(bucket, a, a_size): the member that shares the most buckets, which is the original if it is there."""
     shared = buckets.groupBy("node").agg(F.sum("members").alias("shared"))
-    best = F.max(F.struct("shared", F.negative("node").alias("order")))
+    best = F.max(F.struct("shared", F.negative("node").alias("order"), "size"))
     return (
         buckets.join(shared, "node")
         .groupBy("bucket")
         .agg(best.alias("best"))
-        .select("bucket", F.negative("best.order").alias("hub"))
+        .select("bucket", F.negative("best.order").alias("a"), F.col("best.size").alias("a_size"))
     )
 
 
@@ -246,8 +246,13 @@ def _sharing_edits(compared: DataFrame) -> DataFrame:
     return unlinked.join(checked, ["a", "edit"]).where("x <> y").select("x", "y")
 
 
+def _sizes_allow(a: str, b: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough: the smaller one bounds what they share."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
 def _open_pairs(
-    tested: DataFrame, likely: DataFrame, compared: DataFrame, centred: DataFrame
+    tested: DataFrame, likely: DataFrame, compared: DataFrame, centred: DataFrame, percent: int
 ) -> DataFrame:
     """Pairs of a bucket that may be linked though one of them is not linked with the bucket's hub.
 
@@ -255,9 +260,11 @@ def _open_pairs(
     far from the hub, its partner cannot be linked with the hub either. Pairs in one component already are left out.
     """
     near = _sharing_edits(centred)
-    far = tested.join(likely, ["a", "b"], "left_anti").select("bucket", F.col("b").alias("x"))
-    unlinked = tested.join(compared.where("linked"), ["a", "b"], "left_anti").select("bucket", F.col("b").alias("y"))
-    far = far.join(unlinked, "bucket").where("x <> y").select("x", "y")
+    far = tested.join(likely, ["a", "b"], "left_anti").select("bucket", F.col("b").alias("x"), F.col("b_size").alias("x_size"))
+    unlinked = tested.join(compared.where("linked"), ["a", "b"], "left_anti")
+    unlinked = unlinked.select("bucket", F.col("b").alias("y"), F.col("b_size").alias("y_size"))
+    far = far.join(unlinked, "bucket").where((F.col("x") != F.col("y")) & _sizes_allow("x_size", "y_size", percent))
+    far = far.select("x", "y")
 
     pairs = near.unionByName(far).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     done = compared.select("a", "b").unionByName(tested.select("a", "b"))
@@ -286,25 +293,25 @@ def near_duplicate_components(docs: DataFrame, settings: NearDuplicates = NearDu
         .groupBy("set_key")
         .agg(
             F.min("doc_id").alias("doc_id"),
+            F.first("n_shingles").alias("size"),
             F.first("bands").alias("bands"),
             F.first("brief").alias("brief"),
         )
         .withColumn("node", F.monotonically_increasing_id()),
         "classes",
     )
-    bands = classes.select("node", F.explode("bands").alias("bucket"))
+    bands = classes.select("node", "size", F.explode("bands").alias("bucket"))
     sizes = bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     buckets = saved(bands.join(sizes, "bucket"), "buckets")
     involved = buckets.select("node").distinct().join(classes.select("node", "doc_id", "set_key"), "node")
     texts = saved(_texts_of_classes(docs, involved, settings), "texts")
 
-    tested = saved(
-        buckets.join(_hubs(buckets), "bucket").where("node <> hub").select("bucket", F.col("hub").alias("a"), F.col("node").alias("b")),
-        "pairs",
-    )
+    members = buckets.select("bucket", F.col("node").alias("b"), F.col("size").alias("b_size"))
+    tested = saved(members.join(_hubs(buckets), "bucket").where("a <> b"), "pairs")
     # Distances obey the triangle inequality: a pair under this lower limit has no linked neighbour in common.
     near = replace(settings, percent=max(0, 2 * settings.percent - 100))
-    likely = _likely(tested.select("a", "b").distinct(), classes, near)
+    comparable = tested.where(_sizes_allow("a_size", "b_size", near.percent)).select("a", "b").distinct()
+    likely = _likely(comparable, classes, near)
     compared = _compared(likely, texts, settings)
     centres = saved(_centred(compared), "centres")
     moved = compared.join(centres, "a")
@@ -313,7 +320,7 @@ def near_duplicate_components(docs: DataFrame, settings: NearDuplicates = NearDu
     moved = _compared(saved(moved, "pairs"), texts, settings)
     centred = compared.join(centres, "a", "left_anti").join(moved, ["a", "b"], "left_anti").unionByName(moved)
     compared = compared.unionByName(moved)
-    open_pairs = saved(_open_pairs(tested, likely, compared, centred), "pairs")
+    open_pairs = saved(_open_pairs(tested, likely, compared, centred, settings.percent), "pairs")
     rest = _compared(_likely(open_pairs, classes, settings), texts, settings)
     links = compared.unionByName(rest).where("linked")
 

@@ -171,7 +171,8 @@ def _segments(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
     Of equal segments in a batch only the first goes on with its content; the others are repeats already.
     """
-    runs = runs.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("anchor", "start", "starts")).alias("runs"))
+    # As a set, because equal rows have equal runs.
+    runs = runs.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("anchor", "start", "starts")).alias("runs"))
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
         runs = rows.column("runs")
@@ -181,12 +182,12 @@ def _segments(docs: DataFrame, runs: DataFrame) -> DataFrame:
         end = start + starts + LENGTH - 1
         texts = [t.encode() for t in texts_of(rows)]
         order = np.lexsort((start, tag, doc_id))
-        seen: set[bytes] = set()
+        places = zip(doc_id[order].tolist(), tag[order].tolist(), start[order].tolist())
+        seen: dict[bytes, tuple[int, int, int]] = {}
         contents: list[bytes | None] = [None] * len(order)
-        for i, o, a, b in zip(order.tolist(), owner[order].tolist(), start[order].tolist(), end[order].tolist()):
-            content = texts[o][a:b]
-            if content not in seen:
-                seen.add(content)
+        for i, place, b in zip(order.tolist(), places, end[order].tolist()):
+            content = texts[owner[i]][place[2] : b]
+            if seen.setdefault(content, place) == place:  # equal rows hold their segments in the same place
                 contents[i] = content
         columns = [*map(pa.array, (anchor, doc_id, tag, start, end)), pa.array(contents, pa.binary())]
         return pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "tag", "start", "end", "content"])
@@ -261,8 +262,7 @@ def remove_repeats(docs: DataFrame, anchor_segments: int = ANCHOR_SEGMENTS) -> D
         F.hash("text").cast("long").alias("tag"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    runs = saved(_repeated_runs(_runs(docs)).distinct(), "repeated-anchors")
-    found = saved(_spans(_segments(docs, runs), anchor_segments), "repeated-spans")
+    found = saved(_spans(_segments(docs, _repeated_runs(_runs(docs))), anchor_segments), "repeated-spans")
 
     strings = found.where("string is not null").select("string", "doc_id", "tag", "start")
     place = F.struct("doc_id", "tag", "start")
