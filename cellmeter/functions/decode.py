@@ -45,10 +45,12 @@ def payload_text(value: Column) -> Column:
 def parse_payload(value: Column) -> Column:
     """The payload as a VARIANT object, or NULL if it is not one JSON object."""
     text = payload_text(value)
-    # Valid JSON that opens with a brace and closes with one is a single object;
-    # the closing check also rejects an object followed by trailing text.
     braced = text.rlike(r"^\s*\{") & text.rlike(r"\}\s*$")
-    return F.when(braced, F.try_parse_json(text))
+    # Inside brackets, anything after the object is a syntax error or a second element.
+    listed = F.when(braced, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    return F.when(
+        F.try_variant_get(listed, "$[1]", "variant").isNull(), F.try_variant_get(listed, "$[0]", "variant")
+    )
 
 
 def _member(obj: Column, name: str) -> Column:

@@ -70,13 +70,13 @@ def daily_antenna_bytes(archive: DataFrame) -> DataFrame:
 def hourly_active_users(archive: DataFrame, users: DataFrame) -> DataFrame:
     pairs = (
         timed(archive)
-        .where(F.col("id").isNotNull())
         .select(hour_start(F.col("timestamp")).alias("hour"), "id")
         .distinct()
     )
     flagged = pairs.join(known_ids(users).withColumn("_known", F.lit(1)), "id", "left")
+    # An hour whose rows all lack an id stays, with no users.
     return flagged.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("users"), F.count("_known").alias("known_users")
+        F.count("id").alias("users"), F.count("_known").alias("known_users")
     )
 
 

@@ -35,10 +35,10 @@ timed AS (SELECT *, lead(edited_at) OVER (PARTITION BY id ORDER BY edited_at) AS
 firsts AS (SELECT id, min(edited_at) AS f FROM edits GROUP BY id),
 versions AS (
   SELECT s.id, s.name, s.email, s.quota, TIMESTAMPTZ '0001-01-01 00:00:00+00' AS valid_from,
-         coalesce(f.f, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS valid_to
+         coalesce(f.f, TIMESTAMPTZ 'infinity') AS valid_to
   FROM subscribers s LEFT JOIN firsts f ON s.id = f.id
   UNION ALL
-  SELECT id, name, email, quota, edited_at, coalesce(nxt, TIMESTAMPTZ '9999-12-31 00:00:00+00')
+  SELECT id, name, email, quota, edited_at, coalesce(nxt, TIMESTAMPTZ 'infinity')
   FROM timed WHERE op IN ('insert', 'update')
 )"""
 

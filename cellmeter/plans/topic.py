@@ -56,7 +56,14 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = _messages(spark, data_dir)
     root = work_dir(spark, "quarantine")
     split_quarantine(messages, f"{root}/good", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine").select("kafka_partition", "kafka_offset", "reason", "raw")
+    return read_quarantine(spark, f"{root}/quarantine")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantined records; the schema is given, so that a topic without bad records reads as no rows."""
+    columns = ("kafka_partition", "kafka_offset", "reason", "raw")
+    schema = "kafka_partition int, kafka_offset long, raw string, reason string"
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def _run_to_files(stream: DataFrame, root: str) -> DataFrame:

@@ -21,6 +21,8 @@ _SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Of a repeated member in a JSON payload, the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

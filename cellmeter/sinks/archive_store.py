@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.schemas import ARCHIVE_COLUMNS, PARTITION_COLUMNS
+from cellmeter.session import work_dir
 from cellmeter.sinks.archive import write_archive
 from cellmeter.sources.archive import data_path, read_archive
 
@@ -39,11 +40,16 @@ class Partition:
     values: tuple[int | None, ...]
     size: int
 
-    def hour_start(self) -> dt.datetime | None:
+    def starts_before(self, moment: dt.datetime) -> bool:
+        """Whether the hour starts before ``moment``; the default partition has no hour.
+
+        The parts are compared as numbers, since event times may lie beyond the years a datetime can hold.
+        """
         if any(v is None for v in self.values):
-            return None
-        year, month, day, hour = self.values
-        return dt.datetime(year, month, day, hour, tzinfo=dt.timezone.utc)
+            return False
+        utc = moment.astimezone(dt.timezone.utc)
+        begun = utc > utc.replace(minute=0, second=0, microsecond=0)
+        return (*self.values, 0) < (utc.year, utc.month, utc.day, utc.hour, int(begun))
 
 
 @dataclass
@@ -161,7 +167,7 @@ class ArchiveStore:
         """Delete whole partitions whose hour starts before ``cutoff``; the default partition stays."""
         self._require_owned()
         fs = self._fs()
-        purged = [p for p in self.partitions() if p.hour_start() is not None and p.hour_start() < cutoff]
+        purged = [p for p in self.partitions() if p.starts_before(cutoff)]
         for p in purged:
             fs.delete(self._path(p.path), True)
             log.info("purged archive partition %s (%d bytes)", p.path, p.size)
@@ -174,7 +180,10 @@ class ArchiveStore:
         rows = self.read()
         targets = ids.select("id").where(F.col("id").isNotNull()).distinct()
         hit = rows.join(targets, "id", "left_semi")
-        erased = hit.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).persist()
+        # Written out now, because the files it is read from are about to be replaced.
+        report = work_dir(self.spark, "erased")
+        hit.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).write.parquet(report)
+        erased = self.spark.read.parquet(report)
         touched = {tuple(r) for r in hit.select(*PARTITION_COLUMNS).distinct().collect()}
         parts = [p for p in self.partitions() if p.values in touched]
         if parts:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmeter.operators.decoding import decode
+from cellmeter.session import prepare
 
 UTC = dt.timezone.utc
 NOON = dt.datetime(2024, 1, 1, 12, tzinfo=UTC)
@@ -27,6 +28,10 @@ CASES = [
     ('"just a string"', None, None, None, None, None),
     ('not json', None, None, None, None, None),
     ('{"bytes":1', None, None, None, None, None),
+    ('{"bytes":1} {"bytes":2}', None, None, None, None, None),
+    ('{"bytes":1},{"bytes":2}', None, None, None, None, None),
+    ('{"bytes":1}}', None, None, None, None, None),
+    ('{"a":1,"a":2,"bytes":3}', 3, None, None, None, None),
     ("{}", None, None, None, None, None),
     ("", None, None, None, None, None),
     (None, None, None, None, None, None),
@@ -35,6 +40,7 @@ CASES = [
 
 @pytest.fixture(scope="module")
 def decoded(spark):
+    prepare(spark)
     rows = [(i, None if c[0] is None else c[0].encode()) for i, c in enumerate(CASES)]
     df = spark.createDataFrame(rows, "kafka_offset bigint, value binary").withColumn("kafka_partition", F.lit(0))
     return {r["kafka_offset"]: r for r in decode(df).collect()}
