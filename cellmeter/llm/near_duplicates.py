@@ -185,21 +185,22 @@ def edits_of(
 
 
 def _compared(likely: DataFrame, texts: DataFrame, settings: NearDuplicates) -> DataFrame:
-    """(a, b, linked, edits, checked) for each pair, from the full shingle sets."""
+    """(a, b, linked, edits, checked, size) for each pair, from the full shingle sets; ``size`` is b's."""
 
     def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
         results, held = [], (None, set())
         for a, first, second in zip(*(rows.column(c).to_pylist() for c in ("a", "a_value", "b_value"))):
             if a != held[0]:
                 held = a, shingle_set(words_of(first), settings.shingle_words)
-            results.append(edits_of(held[1], shingle_set(words_of(second), settings.shingle_words), settings.percent))
-        linked, edits, checked = zip(*results)
-        columns = [pa.array(linked), pa.array(edits, pa.list_(pa.int64())), pa.array(checked, pa.int32())]
+            other = shingle_set(words_of(second), settings.shingle_words)
+            results.append((*edits_of(held[1], other, settings.percent), len(other)))
+        linked, edits, checked, sizes = zip(*results)
+        columns = [pa.array(linked), pa.array(edits, pa.list_(pa.int64())), *(pa.array(c, pa.int32()) for c in (checked, sizes))]
         return pa.RecordBatch.from_arrays(
-            [rows.column("a"), rows.column("b"), *columns], ["a", "b", "linked", "edits", "checked"]
+            [rows.column("a"), rows.column("b"), *columns], ["a", "b", "linked", "edits", "checked", "size"]
         )
 
-    schema = "a long, b long, linked boolean, edits array<long>, checked int"
+    schema = "a long, b long, linked boolean, edits array<long>, checked int, size int"
     return saved(map_batches(_joined(likely, texts, "text"), compare, schema), "compared-pairs")
 
 
@@ -231,19 +232,29 @@ def _centred(compared: DataFrame) -> DataFrame:
     return own.groupBy("a").agg(F.min(F.struct("own", "b")).alias("least")).select("a", F.col("least.b").alias("centre"))
 
 
-def _sharing_edits(compared: DataFrame) -> DataFrame:
+def _sharing_edits(compared: DataFrame, percent: int) -> DataFrame:
     """Pairs (x, y) of members of one hub of which x is not linked with the hub, and that share one of the edits
-    that y must be checked for, the rarest first."""
-    edits = compared.select("a", "b", "linked", "checked", F.size("edits").alias("all"), F.explode("edits").alias("edit"))
+    that y must be checked for, the rarest first.
+
+    Linked members share at least (|D(x)| + |D(y)| - c * (|x| + |y|)) / 2 edits. The first edit that they share must leave
+    room for as many in both.
+    """
+    edits = compared.select(
+        "a", "b", "linked", "checked", "size", F.size("edits").alias("all"), F.explode("edits").alias("edit")
+    )
     known = edits.groupBy("a", "edit").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("unlinked"))
     edits = edits.join(known.where("members > 1 and unlinked > 0"), ["a", "edit"])
     # Edits that no other member has, or no unlinked one, stand before all others in the order.
     member = Window.partitionBy("a", "b")
     place = F.row_number().over(member.orderBy("members", "edit")) + F.col("all") - F.count("*").over(member)
-    edits = edits.withColumn("place", place)
-    unlinked = edits.where(~F.col("linked")).select("a", "edit", F.col("b").alias("x"))
-    checked = edits.where("place <= checked").select("a", "edit", F.col("b").alias("y"))
-    return unlinked.join(checked, ["a", "edit"]).where("x <> y").select("x", "y")
+    edits = edits.withColumn("place", place).withColumn("room", F.col("all") - F.col("place") + 1)
+    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("all", "size", "room")]
+    unlinked = edits.where(~F.col("linked")).select("a", "edit", F.col("b").alias("x"), *side("x"))
+    checked = edits.where("place <= checked").select("a", "edit", F.col("b").alias("y"), *side("y"))
+    scale = 100 + percent
+    least = scale * (F.col("x_all") + F.col("y_all")) - (100 - percent) * (F.col("x_size") + F.col("y_size"))
+    enough = 2 * scale * F.least("x_room", "y_room") >= least
+    return unlinked.join(checked, ["a", "edit"]).where((F.col("x") != F.col("y")) & enough).select("x", "y")
 
 
 def _sizes_allow(a: str, b: str, percent: int) -> Column:
@@ -259,7 +270,7 @@ def _open_pairs(
     If that one is near the hub, it must share edits with its partner, and is only paired with members that do. If it is
     far from the hub, its partner cannot be linked with the hub either. Pairs in one component already are left out.
     """
-    near = _sharing_edits(centred)
+    near = _sharing_edits(centred, percent)
     far = tested.join(likely, ["a", "b"], "left_anti").select("bucket", F.col("b").alias("x"), F.col("b_size").alias("x_size"))
     unlinked = tested.join(compared.where("linked"), ["a", "b"], "left_anti")
     unlinked = unlinked.select("bucket", F.col("b").alias("y"), F.col("b_size").alias("y_size"))
