@@ -35,8 +35,9 @@ _DIGEST = re.compile(
     r"(?:sha\d+-|md5-)?(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 )
-#: Words, in any case style, with numbers only at the end of a part.
-_IDENTIFIER = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+)+\d{0,4}[+/_=-]*|\d+[+/_=-]+)+|[\d+/_=-]+")
+_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+#: Words and numbers of an identifier have this many characters on average; those of random strings about two.
+IDENTIFIER_PART = 4
 
 Span = tuple[str, int, int]
 
@@ -59,11 +60,9 @@ def random_strings(text: str, encoding: tiktoken.Encoding, taken: list[Span]) ->
     found = []
     for m in _LONG.finditer(text):
         word, start, end = m[0], *m.span()
-        if word.isalpha() and (word.islower() or word[1:].islower()):
-            continue  # an ordinary long word
         if any(s < end and start < e for _, s, e in taken):
             continue
-        if _DIGEST.fullmatch(word) or _IDENTIFIER.fullmatch(word):
+        if _DIGEST.fullmatch(word) or len(word) >= IDENTIFIER_PART * len(_PART.findall(word)):
             continue
         if len(word) <= MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(word)):
             found.append(("random", start, end))
