@@ -23,14 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.llm.common import bound_batches, map_batches, mix64, saved, texts_of
+from cellmeter.llm.common import BATCH_ROWS, bound_batches, map_batches, mix64, saved, texts_of
 
 LENGTH = 100
 ANCHOR = 32
 _WINDOW = LENGTH - ANCHOR + 1
 
 #: Segments that a task merges at once, which bounds its memory.
-GROUP_SEGMENTS = 30_000
+GROUP_SEGMENTS = 8_000
 #: An anchor with more segments than this is settled by the hashes of its strings, spread over the cluster.
 ANCHOR_SEGMENTS = 100_000
 
@@ -59,22 +59,41 @@ def anchor_runs(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[at[starts]], starts, np.diff(np.append(starts, len(at)))
 
 
+def ranked_prefixes(text: np.ndarray) -> tuple[np.ndarray, int]:
+    """For each position a 16-bit number in the order of the bytes from there on, and how many bytes it stands for.
+
+    That is four, unless ``text`` holds too many different strings of four bytes; then it is two.
+    """
+    pairs = (text[:-1].astype(np.uint16) << np.uint16(8)) | text[1:]
+    known = np.bincount(pairs, minlength=1 << 16) > 0
+    count = int(np.count_nonzero(known))
+    if count <= 1 << 12:
+        rank = (np.cumsum(known) - 1).astype(np.int32)[pairs]
+        fours = rank[:-2] * np.int32(count) + rank[2:]
+        known = np.zeros(count * count, bool)
+        known[fours] = True
+        if np.count_nonzero(known) <= 1 << 16:
+            return (np.cumsum(known, dtype=np.int32) - 1).astype(np.uint16)[fours], 4
+    return pairs, 2
+
+
 def merged_intervals(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the suffixes at ``starts`` (ascending) by their first 100 bytes, and where an interval of equal ones begins.
 
-    Two bytes are put in front in each step. Neighbours whose common prefix has 100 bytes share an interval.
+    Two or four bytes are put in front in each step. Neighbours whose common prefix has 100 bytes share an interval.
     """
-    pairs = (text[:-1].astype(np.uint16) << np.uint16(8)) | text[1:]
+    prefixes, width = ranked_prefixes(text)
     at = starts.astype(np.int32)
-    for offset in range(LENGTH - 2, -1, -2):
-        at = at[np.argsort(pairs[at + offset], kind="stable")]
-    fours = (pairs[:-2].astype(np.uint32) << np.uint32(16)) | pairs[2:]
+    for offset in range(LENGTH - width, -1, -width):
+        at = at[np.argsort(prefixes[at + offset], kind="stable")]
     equal = np.arange(1, len(at))
-    for offset in range(0, LENGTH, 4):
-        equal = equal[fours[at[equal] + offset] == fours[at[equal - 1] + offset]]
+    for offset in range(0, LENGTH, width):
+        equal = equal[prefixes[at[equal] + offset] == prefixes[at[equal - 1] + offset]]
     new = np.ones(len(at), bool)
     new[equal] = False
-    return np.searchsorted(starts, at), np.flatnonzero(new)
+    place = np.zeros(len(text), np.int32)
+    place[starts] = np.arange(len(starts))
+    return place[at], np.flatnonzero(new)
 
 
 Segment = tuple[int, int, int, bytes]
@@ -240,7 +259,8 @@ def _spans(segments: DataFrame, anchor_segments: int) -> DataFrame:
         if held:
             yield _table([(*s, None) for s in repeated_spans(held)], names, types)
 
-    bound_batches(segments.sparkSession)
+    # Most rows here are short, and the bound in bytes holds for the others.
+    bound_batches(segments.sparkSession, 10 * BATCH_ROWS)
     # Segments without content need no task in common, so a common passage does not fill one.
     meet = F.when(F.col("content").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
     rows = segments.withColumn("meet", meet).repartition("meet").sortWithinPartitions("meet").drop("meet")
