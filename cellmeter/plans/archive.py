@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.operators.archive_ops import duplicate_report, partition_inventory
-from cellmeter.operators.decoding import decode, to_archive_rows, with_calendar
+from cellmeter.operators.decoding import decode, with_calendar
 from cellmeter.session import prepare, work_dir
-from cellmeter.sinks.archive import archive_stream, replace_hours, write_archive
+from cellmeter.sinks.archive import EPOCH, archive_stream, backfill, write_archive
 from cellmeter.sinks.archive_store import ArchiveStore
 from cellmeter.sources import tables
 from cellmeter.sources.archive import hour_predicate, read_archive, read_archive_hour
@@ -44,7 +44,7 @@ def archive_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "stream-archive")
     for _ in range(2):
         records = topic_file_stream(spark, data_dir, glob="usage_messages.parquet")
-        events = with_calendar(decode(records, keep=()))
+        events = with_calendar(decode(records, keep=("ingest_ts",)))
         archive_stream(events, root, trigger={"availableNow": True}).awaitTermination()
     return read_archive(spark, root)
 
@@ -55,25 +55,36 @@ def archive_backfill(
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
 ) -> DataFrame:
-    """Rebuild archive hours from topic records with broker time in [start, end).
+    """Rebuild the archive of the recorded topic for broker times in [start, end).
 
-    Written twice into a new archive: the second write replaces the hours the
-    first wrote, so every record is held once. Without bounds the whole topic
-    is used.
+    The live archive is written first and then backfilled twice, and still holds every record once. Without
+    bounds, the range is that of the whole topic.
     """
     prepare(spark)
-    records = tables.messages(spark, data_dir)
-    if start is not None:
-        records = records.where(F.col("ingest_ts") >= F.lit(start))
-    if end is not None:
-        records = records.where(F.col("ingest_ts") < F.lit(end))
     root = work_dir(spark, "backfill")
-    rows = to_archive_rows(records)
+    records = topic_file_stream(spark, data_dir, glob="usage_messages.parquet")
+    events = with_calendar(decode(records, keep=("ingest_ts",)))
+    archive_stream(events, root, trigger={"availableNow": True}).awaitTermination()
     for _ in range(2):
-        replace_hours(rows, root)
+        backfill_from_topic(tables.messages(spark, data_dir), root, start, end)
     return read_archive(spark, root)
 
 
+def backfill_from_topic(
+    records: DataFrame, root: str, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> None:
+    """Store the records with broker time in [start, end) anew; a missing bound is that of the records."""
+    if start is None or end is None:
+        # As numbers, because a collected timestamp would be in the driver's time zone.
+        span = records.agg(F.min(F.unix_micros("ingest_ts")), F.max(F.unix_micros("ingest_ts"))).first()
+        if span[0] is None:
+            return
+        start = start or EPOCH + dt.timedelta(microseconds=span[0])
+        end = end or EPOCH + dt.timedelta(microseconds=span[1] + 1)
+    inside = (F.col("ingest_ts") >= F.lit(start)) & (F.col("ingest_ts") < F.lit(end))
+    backfill(with_calendar(decode(records.where(inside), keep=("ingest_ts",))), root, start, end)
+
+
 def archive_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return duplicate_report(tables.archive(spark, data_dir))

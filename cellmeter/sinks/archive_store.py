@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cellmeter.schemas import ARCHIVE_COLUMNS, PARTITION_COLUMNS
 from cellmeter.session import work_dir
 from cellmeter.sinks.archive import write_archive
-from cellmeter.sources.archive import data_path, read_archive
+from cellmeter.sources.archive import backfills, data_path, read_archive
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ class ArchiveStore:
             raise FileExistsError(root)
         if files_per_hour:
             rows = rows.repartition(files_per_hour)
-        write_archive(rows, root)
+        write_archive(rows, root, rebalance=not files_per_hour)
         return store
 
     # --- file-system helpers -------------------------------------------------
@@ -82,6 +82,8 @@ class ArchiveStore:
     def _require_owned(self) -> None:
         if not self._owned:
             raise PermissionError("maintenance rewrites files; only a store created by this process is maintained")
+        if backfills(self.spark, self.root):
+            raise PermissionError("an archive with backfills is not maintained: its records lie in several folders")
 
     def append_batch(self, rows: DataFrame, batch: str) -> bool:
         """Append ``rows`` once under the name ``batch``; a repeat is skipped.
@@ -159,7 +161,7 @@ class ArchiveStore:
         salt = F.pmod(F.xxhash64(*ARCHIVE_COLUMNS), F.col("files"))
         spread = keyed.withColumn("_salt", salt).repartition(*PARTITION_COLUMNS, "_salt")
         staged = self._staging_root()
-        write_archive(spread.drop("files", "_salt"), staged)
+        write_archive(spread.drop("files", "_salt"), staged, rebalance=False)
         self._swap_in(staged, parts)
         return parts
 

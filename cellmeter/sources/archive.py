@@ -3,17 +3,22 @@
 The archive lives at ``<root>/data`` partitioned by year, month, day and hour
 (UTC). Filters on the four partition columns prune whole directories before any
 file is opened; a filter on ``timestamp`` alone would not.
+
+A backfill stores a range of broker time anew in ``<root>/backfills``. Readers take
+the records of that range from the latest backfill and all others from where they
+were, so no stored file ever has to be deleted for it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
-from cellmeter.schemas import EVENT_SCHEMA, PARTITION_COLUMNS
+from cellmeter.schemas import ARCHIVE_COLUMNS, EVENT_SCHEMA, PARTITION_COLUMNS
 
 ARCHIVE_SCHEMA = StructType(
     list(EVENT_SCHEMA.fields) + [StructField(c, IntegerType()) for c in PARTITION_COLUMNS]
@@ -39,9 +44,57 @@ def hour_predicate(at: dt.datetime) -> Column:
     )
 
 
+#: Broker time of an archived event. Archives made from events without it hold none, and no backfill replaces their rows.
+BROKER_TIME = "ingest_ts"
+
+
+@dataclass(frozen=True, order=True)
+class Backfill:
+    """A stored range [start, end) of broker time, in epoch microseconds; a later ``order`` wins."""
+
+    order: str
+    start: int
+    end: int
+
+    def root(self, archive_root: str) -> str:
+        return f"{archive_root.rstrip('/')}/backfills/{self.order}_{self.start}_{self.end}"
+
+    def holds(self, other: Backfill) -> bool:
+        return self.start <= other.start and other.end <= self.end
+
+
+def backfills(spark: SparkSession, root: str) -> list[Backfill]:
+    """The finished backfills of an archive that no later one covers, oldest first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/backfills/*/data/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    names = [status.getPath().getParent().getParent().getName().split("_") for status in found]
+    ordered = sorted(Backfill(order, int(start), int(end)) for order, start, end in names)
+    return [b for i, b in enumerate(ordered) if not any(later.holds(b) for later in ordered[i + 1 :])]
+
+
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """The whole archive with partition discovery: nine columns, partition parts as int."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(data_path(root))
+    stored = backfills(spark, root)
+    if not stored:
+        return spark.read.schema(ARCHIVE_SCHEMA).parquet(data_path(root))
+    schema = StructType([*ARCHIVE_SCHEMA.fields, StructField(BROKER_TIME, TimestampType())])
+    roots = [*([root] if _exists(spark, data_path(root)) else []), *(b.root(root) for b in stored)]
+    parts = []
+    for i, part in enumerate(roots, start=len(stored) + 1 - len(roots)):
+        rows = spark.read.schema(schema).parquet(data_path(part))
+        micros = F.unix_micros(BROKER_TIME)
+        for later in stored[i:]:
+            rows = rows.where(F.col(BROKER_TIME).isNull() | (micros < later.start) | (micros >= later.end))
+        parts.append(rows.select(*ARCHIVE_COLUMNS))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
 def read_archive_hour(spark: SparkSession, root: str, at: dt.datetime) -> DataFrame:

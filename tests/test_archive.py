@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_archive_matches_reference_sql(spark, odd, query, sql):
-    assert_same(query(spark, odd), duckdb_for(odd), sql) > 0
+    assert assert_same(query(spark, odd), duckdb_for(odd), sql) > 0
 
 
 def test_hour_scan_prunes_partitions(spark, sf_small):
@@ -53,3 +53,42 @@ def test_store_not_created_here_is_not_maintained(spark, tmp_path):
 
     with pytest.raises(PermissionError):
         ArchiveStore(spark, str(tmp_path)).compact()
+
+
+def test_backfill_of_a_live_archive_replaces_only_its_range(spark, tmp_path):
+    """Made-up records of one event hour, of which the backfill covers the middle ones."""
+    import datetime as dt
+
+    from cellmeter.operators.decoding import decode, with_calendar
+    from cellmeter.plans.archive import backfill_from_topic
+    from cellmeter.schemas import MESSAGE_SCHEMA
+    from cellmeter.sinks.archive import archive_stream
+    from cellmeter.sources.archive import read_archive
+
+    minute = lambda m: dt.datetime(2026, 3, 16, 20, m, tzinfo=dt.timezone.utc)
+    payload = '{"bytes": %d, "timestamp": "2026-03-16T20:00:00Z", "app": "A", "id": "u", "antenna_id": "n"}'
+    topic = [("t", 0, m, minute(m), (payload % m).encode()) for m in range(10)]
+    # The live job missed the records of minutes 4 and 5.
+    folder = str(tmp_path / "topic")
+    spark.createDataFrame(topic[:4] + topic[6:9], MESSAGE_SCHEMA).write.parquet(folder)
+    root = str(tmp_path / "archive")
+
+    def run_live_job():
+        records = spark.readStream.schema(MESSAGE_SCHEMA).parquet(folder)
+        events = with_calendar(decode(records, keep=("ingest_ts",)))
+        archive_stream(events, root, trigger={"availableNow": True}).awaitTermination()
+
+    def held():
+        return sorted(r["bytes"] for r in read_archive(spark, root).select("bytes").collect())
+
+    run_live_job()
+    assert held() == [0, 1, 2, 3, 6, 7, 8]
+    records = spark.createDataFrame(topic[:9], MESSAGE_SCHEMA)
+    for _ in range(2):
+        backfill_from_topic(records, root, minute(3), minute(7))
+        assert held() == list(range(9))
+    backfill_from_topic(records, root, minute(5), minute(8))
+    assert held() == list(range(9))
+    spark.createDataFrame(topic[9:], MESSAGE_SCHEMA).write.mode("append").parquet(folder)
+    run_live_job()
+    assert held() == list(range(10))
