@@ -58,3 +58,21 @@ def test_repeated_and_missing_ids(spark):
 
 def test_no_documents(spark):
     assert repeated_text.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_merged_order_is_that_of_the_strings():
+    """For few different bytes, where a step takes four of them, and for many, where it takes two."""
+    import numpy as np
+
+    from cellmeter.llm.repeated_text import merged_intervals, ranked_prefixes
+
+    random = np.random.default_rng(1)
+    for alphabet, width in ((3, 4), (256, 2)):
+        part = random.integers(0, alphabet, 20_000).astype(np.uint8)
+        text = np.concatenate([part, part[:500]])
+        assert ranked_prefixes(text)[1] == width
+        starts = np.arange(0, len(text) - 99)
+        order, begins = merged_intervals(text, starts)
+        strings = [text[i : i + 100].tobytes() for i in starts]
+        assert order.tolist() == sorted(range(len(starts)), key=lambda i: (strings[i], i))
+        assert len(begins) == len(set(strings))
