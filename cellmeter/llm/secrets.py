@@ -38,6 +38,8 @@ _DIGEST = re.compile(
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 #: Words and numbers of an identifier have this many characters on average; those of random strings about two.
 IDENTIFIER_PART = 4
+#: Words in lower case have more characters per token than this, random letters fewer.
+WORD_CHARS_PER_TOKEN = 2.5
 
 Span = tuple[str, int, int]
 
@@ -62,13 +64,23 @@ def random_strings(text: str, encoding: tiktoken.Encoding, taken: list[Span]) ->
         word, start, end = m[0], *m.span()
         if any(s < end and start < e for _, s, e in taken):
             continue
-        if _DIGEST.fullmatch(word) or len(word) >= IDENTIFIER_PART * len(_PART.findall(word)):
+        if _DIGEST.fullmatch(word) or len(word) > MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(word)):
             continue
-        if len(word) <= MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(word)):
+        if not is_identifier(word, encoding):
             found.append(("random", start, end))
     return found
 
 
+def is_identifier(word: str, encoding: tiktoken.Encoding) -> bool:
+    """Whether a string is made of long parts, and those of letters tokenize like words."""
+    parts = _PART.findall(word)
+    if len(word) < IDENTIFIER_PART * len(parts):
+        return False
+    letters = [p.lower() for p in parts if p.isalpha()]
+    tokens = sum(len(encoding.encode_ordinary(p)) for p in letters)
+    return not letters or sum(map(len, letters)) > WORD_CHARS_PER_TOKEN * tokens
+
+
 def _order(span: Span) -> tuple[int, int]:
     return span[1], KINDS.index(span[0])
 
