@@ -2,10 +2,11 @@
 
 Byte-pair encoding starts from single characters and keeps merging the neighbours whose union ranks best
 in the vocabulary. With dropout, some candidate merges are skipped, so that a model sees the same word in
-different pieces. Whether a merge is skipped depends on a hash keyed with the seed, the document's variant, the
-word, the place and the merged piece: the outcome can be repeated on any cluster, and needs no random state.
+different pieces. Whether a merge is skipped depends on a hash keyed with the seed, the document's text, the word's
+place in it, the place in the word and the merged piece: every occurrence of a word is varied on its own, and the
+outcome can be repeated on any cluster without random state.
 
-All distinct words of a batch are merged in step, one agenda row per word. Characters
+Occurrences of a word in a batch that skip the same merges are merged once, all in step, one agenda row for each. Characters
 outside the vocabulary become byte pieces, so decoding gives back every text exactly.
 """
 
@@ -28,11 +29,10 @@ from cellmeter.llm.common import map_batches, mix64, texts_of
 
 @dataclass(frozen=True)
 class Dropout:
-    """Share of merges skipped; seed; number of ways in which one word may be segmented over the documents."""
+    """Share of merges skipped; seed."""
 
     rate: float = 0.1
     seed: int = 0
-    variants: int = 4
 
 
 #: Words end before a space that follows a character, and at line ends; no piece goes across.
@@ -40,6 +40,10 @@ _WORDS = re.compile(r" *[^ \n]+|\n| +")
 _NEVER = np.iinfo(np.int32).max
 #: Words are merged in step with others of about their length; longer ones, which are rare, one by one.
 _WIDTHS = (4, 8, 12, 16, 24, 48)
+#: Words handled at a time, which bounds memory.
+_PART = 50_000
+#: Words that occur so often in a batch are merged once for all occurrences with the same merges skipped.
+_OFTEN = 8
 
 
 @dataclass
@@ -57,6 +61,7 @@ class Vocabulary:
     byte_ids: list[int]
     characters: dict[int, str]
     by_code: np.ndarray
+    longest: int
 
     def symbols_of(self, text: str) -> np.ndarray:
         """Symbol of each character; one outside the vocabulary is ``~code point``."""
@@ -103,6 +108,7 @@ def vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(
         symbols, size, joins.copy(), joined.copy(), order,
         np.frombuffer(b"".join(raw), np.uint8), np.cumsum(raw_sizes) - raw_sizes, raw_sizes, byte_ids, characters, by_code,
+        max(map(len, symbols)),
     )
 
 
@@ -114,11 +120,14 @@ def _ranked(left: np.ndarray, right: np.ndarray, places: np.ndarray, keys: np.nd
     piece = np.where(voc.joins[at] == wanted, voc.joined[at], -1).astype(np.int32)
     order = np.where(piece >= 0, voc.order[piece], _NEVER)
     if rate > 0:
-        draw = mix64(keys ^ mix64(places.astype(np.uint64) * np.uint64(voc.size) + piece.astype(np.uint64)))
-        order[(draw >> np.uint64(11)).astype(np.float64) < rate * 2.0**53] = _NEVER
+        order[_skipped(keys, mix64(places.astype(np.uint64) * np.uint64(voc.size) + piece.astype(np.uint64)), rate)] = _NEVER
     return piece, order
 
 
+def _skipped(keys: np.ndarray, merges: np.ndarray, rate: float) -> np.ndarray:
+    return mix64(keys ^ merges) < np.uint64(min(rate * 2.0**64, 2.0**64 - 2048))
+
+
 def merge_long_word(word: str, key: np.ndarray, voc: Vocabulary, rate: float) -> np.ndarray:
     """The same merges as :func:`merge_words`, with a heap as agenda."""
     symbols = voc.symbols_of(word)
@@ -229,26 +238,63 @@ class _Numbered(dict):
         return number
 
 
+def occurrence_keys(text: str, words: int, seed: int) -> np.ndarray:
+    """What decides on skipped merges in each word of a text."""
+    return mix64(np.uint64(xxhash.xxh3_64_intdigest(text, seed)) ^ mix64(np.arange(1, words + 1, dtype=np.uint64)))
+
+
+def _possible_merges(words: list[str], voc: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all merges that could come up in each word, in one array, and their number for each word."""
+    found, sizes = [], []
+    for word in words:
+        before = len(found)
+        for i in range(len(word) - 1):
+            for j in range(i + 2, min(len(word), i + voc.longest) + 1):
+                piece = voc.symbols.get(word[i:j])
+                if piece is not None:
+                    found.append(i * voc.size + piece)
+        sizes.append(len(found) - before)
+    return mix64(np.array(found, np.uint64)), np.array(sizes, np.int64)
+
+
+def _skip_sets(used: np.ndarray, keys: np.ndarray, words: list[str], voc: Vocabulary, rate: float) -> np.ndarray:
+    """A hash for each occurrence ``used`` of a word: equal for the same word with the same merges skipped."""
+    times = np.bincount(used, minlength=len(words)).tolist()
+    compared = [n >= _OFTEN and len(w) <= _WIDTHS[-1] for w, n in zip(words, times)]
+    merges, sizes = _possible_merges([w if c else "" for w, c in zip(words, compared)], voc)
+    begins, sets = np.cumsum(sizes) - sizes, mix64(used.astype(np.uint64) + np.uint64(1))
+    for at in range(0, len(used) if rate > 0 else 0, _PART):
+        part = slice(at, at + _PART)
+        counts = sizes[used[part]]
+        drawn = merges[_ranges(begins[used[part]], counts)]
+        drawn[~_skipped(np.repeat(keys[part], counts), drawn, rate)] = 0
+        sums, ends = np.append(np.uint64(0), np.cumsum(drawn)), np.cumsum(counts)
+        sets[part] += sums[ends] - sums[ends - counts]
+    if rate > 0:
+        alone = ~np.array(compared, bool)[used]
+        sets[alone] ^= keys[alone]  # merging is cheaper than comparing
+    return sets
+
+
 def encode_texts(texts: list[str], voc: Vocabulary, dropout: Dropout) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts in one array, and where each text's pieces end."""
-    distinct = [_Numbered() for _ in range(dropout.variants)]
-    used, variants = [], []
+    numbers = _Numbered()
+    used, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for text in texts:
         # The model expects a space before the first word.
         words = _WORDS.findall(" " + text) if text else []
-        variants.append(xxhash.xxh3_64_intdigest(text, dropout.seed) % dropout.variants)
-        used.append(np.fromiter(map(distinct[variants[-1]].__getitem__, words), np.int64, len(words)))
-    firsts = np.cumsum([0, *map(len, distinct)])
-    used = [u + firsts[v] for u, v in zip(used, variants)]
-    words = [w for part in distinct for w in part]
-    keys = [
-        xxhash.xxh3_64_intdigest(w, dropout.seed * dropout.variants + v) for v, part in enumerate(distinct) for w in part
+        used.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+        keys.append(occurrence_keys(text, len(words), dropout.seed))
+    ends = np.cumsum([len(u) for u in used[1:]], dtype=np.int64)
+    order, key, words = np.concatenate(used), np.concatenate(keys), list(numbers)
+    _, firsts, same = np.unique(_skip_sets(order, key, words, voc, dropout.rate), return_index=True, return_inverse=True)
+    parts = [
+        merge_words([words[i] for i in order[part].tolist()], key[part], voc, dropout.rate)
+        for part in np.split(firsts, range(_PART, len(firsts), _PART))
     ]
-    merged, sizes = merge_words(words, np.array(keys, np.uint64), voc, dropout.rate)
-    merged, sizes = _with_bytes(merged, sizes, voc)
-    begins, order = np.cumsum(sizes) - sizes, np.concatenate([*used, np.zeros(0, np.int64)])
-    ids = merged[_ranges(begins[order], sizes[order])]
-    return ids, np.append(0, np.cumsum(sizes[order]))[np.cumsum([len(u) for u in used], dtype=np.int64)]
+    merged, sizes = _with_bytes(*map(np.concatenate, zip(*parts)), voc)
+    begins, sizes = (np.cumsum(sizes) - sizes)[same], sizes[same]
+    return merged[_ranges(begins, sizes)], np.append(0, np.cumsum(sizes))[ends]
 
 
 def decode_pieces(ids: np.ndarray, ends: np.ndarray, voc: Vocabulary) -> list[str]:
