@@ -1,6 +1,6 @@
 """Benchmark items that occur in training documents, also slightly changed.
 
-Every document is read in windows as long as a benchmark item. A window's SimHash (each word shingle
+Every document is read in windows as long as a benchmark item; one shorter than the item is a single window. A window's SimHash (each word shingle
 votes on 128 bits) is looked up among the items' by multi-index hashing: two fingerprints within
 radius 31 differ by at most 3 bits in one of their eight 16-bit blocks, and for each block value the items that close
 are listed beforehand. Candidates are confirmed by the weighted similarity of their shingles.
@@ -127,9 +127,9 @@ def find_items(words: np.ndarray, items: Items, known: dict[int, np.ndarray]) ->
         counts = np.append(0, np.cumsum(shared))
         windows, prints = [], []
         lengths = np.unique(items.words[np.minimum(items.words, SHINGLE_WORDS) == n])
-        for length in lengths[lengths <= len(words)].tolist():
-            size = length - n + 1
-            least = math.ceil(2 * SIMILARITY / (1 + SIMILARITY) * size - 1e-9)
+        for length in lengths[SIMILARITY * (lengths - n + 1) <= len(own) + 1e-9].tolist():
+            size = min(length - n + 1, len(own))
+            least = math.ceil(SIMILARITY / (1 + SIMILARITY) * (size + length - n + 1) - 1e-9)
             starts = np.flatnonzero(counts[size:] - counts[:-size] >= least)
             for part in np.array_split(starts, len(starts) // 1024 + 1) if len(starts) else ():
                 bits = votes(own[part[:, None] + np.arange(size)].ravel()).reshape(len(part), size, -1)
@@ -149,7 +149,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row (doc_id, item_id, similarity, start, end) for each item of ``benchmark`` (item_id, text) that a
     row of ``docs`` (doc_id, text) contains with a similarity of 0.8 or more.
 
-    The span, in code points, is the most similar window, the first of equals. Texts are compared by their
+    The span, in code points, is the most similar window, the first of equals, or all words of a text shorter than
+    the item. Texts are compared by their
     words in lower case, in shingles of five; an item with fewer words is one shingle, and one without
     words, or a missing text, matches nothing. Repeated items are all reported. Other columns are ignored.
     """
@@ -183,7 +184,7 @@ def _search(docs: DataFrame, index: Items) -> DataFrame:
             found = find_items(word_hashes(text), index, known)
             spans = [m.span() for m in _WORD.finditer(text.lower())] if found else []
             for item, (similarity, start) in sorted(found.items()):
-                end = spans[start + int(index.words[item]) - 1][1]
+                end = spans[min(start + int(index.words[item]), len(spans)) - 1][1]
                 out.append((doc_id, index.ids[item], similarity, spans[start][0], end))
         types = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
         columns = list(zip(*out)) or [()] * len(types)
