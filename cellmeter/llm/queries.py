@@ -16,8 +16,10 @@ from cellmeter.llm import (
     near_duplicates,
     personal_data,
     pieces,
+    pivot_search,
     repeated_text,
     secrets,
+    token_alignment,
     token_counts,
     warc,
 )
@@ -138,3 +140,15 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def most_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return pivot_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def aligned_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of two vocabularies in every document, and compare its links with the whole corpus."""
+    ranks, model = vocabulary_bytes("byte_bpe_50k.tiktoken"), vocabulary_bytes("piece_bpe_32k.model")
+    return token_alignment.score_links(read_table(spark, data_dir, "documents"), ranks, model)
