@@ -30,6 +30,8 @@ from cellmeter.llm.common import filter_rows, map_batches, texts_of
 SAMPLE_DOCUMENTS, SAMPLE_CHARS, TOTAL_SAMPLE_BYTES = 80, 600, 160_000
 SEGMENT = 512
 UNDETERMINED = "und"
+#: How far a text's entropy may lie above that of labelled texts, and phrases per byte of a text in another script.
+MARGIN, FOREIGN_PHRASES = 1.2, 0.6
 
 _LETTER = regex.compile(r"\p{L}")
 _OTHER = re.compile(r"[\W\d_]+")
@@ -99,8 +101,8 @@ def language_model(name: str, text: bytes) -> LanguageModel:
     return LanguageModel(name, byte_class, classes, steps.ravel(), len(text))
 
 
-def learn_languages(labelled: DataFrame) -> list[LanguageModel]:
-    """Language models from ``labelled`` (text, lang).
+def labelled_sample(labelled: DataFrame) -> dict[str, list[bytes]]:
+    """Folded texts by language from ``labelled`` (text, lang).
 
     The sample is bounded by the module's constants and picked by a hash of the text, so it
     does not depend on row order, and copies of a text count once. Rows without a
@@ -122,10 +124,19 @@ def learn_languages(labelled: DataFrame) -> list[LanguageModel]:
     for row in sorted(sample, key=lambda r: (r["lang"], r["pick"])):
         if _LETTER.search(row["text"]):
             texts.setdefault(row["lang"], []).append(folded(row["text"]))
+    return texts
+
+
+def language_models(texts: dict[str, list[bytes]]) -> list[LanguageModel]:
     share = TOTAL_SAMPLE_BYTES // max(1, len(texts))
     return [language_model(name, b" ".join(parts)[:share]) for name, parts in texts.items()]
 
 
+def learn_languages(labelled: DataFrame) -> list[LanguageModel]:
+    """Language models from the ``labelled_sample`` of ``labelled`` (text, lang)."""
+    return language_models(labelled_sample(labelled))
+
+
 def phrase_counts(model: LanguageModel, segments: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Phrases per segment; ``segments`` is (positions, segments) of bytes."""
     classes = model.byte_class[segments]
@@ -139,6 +150,22 @@ def phrase_counts(model: LanguageModel, segments: np.ndarray, lengths: np.ndarra
     return phrases
 
 
+def parse(parts: list[bytes], models: list[LanguageModel]) -> np.ndarray:
+    """Phrases of each folded text (column) in each language (row)."""
+    counts = np.array([-(-len(p) // SEGMENT) for p in parts])
+    starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
+    flat = np.frombuffer(b"".join(p.ljust(n * SEGMENT) for p, n in zip(parts, counts)), np.uint8)
+    lengths = np.full(len(flat) // SEGMENT, SEGMENT)
+    lengths[starts + counts - 1] = [len(p) - (n - 1) * SEGMENT for p, n in zip(parts, counts)]
+    segments = np.ascontiguousarray(flat.reshape(-1, SEGMENT).T)
+    return np.array([np.add.reduceat(phrase_counts(m, segments, lengths), starts) for m in models])
+
+
+def _bits(models: list[LanguageModel]) -> np.ndarray:
+    """Bits that a phrase costs in each language."""
+    return np.array([[math.log2(m.sample_bytes + 1)] for m in models])
+
+
 def identify(texts: list[str], models: list[LanguageModel]) -> tuple[list[str], list[float]]:
     """Language and score of each text. The score is 0 for no evidence, else the share of
     the runner-up's entropy in the sum of the two best: 0.5 is a tie, 1 is certain."""
@@ -148,20 +175,7 @@ def identify(texts: list[str], models: list[LanguageModel]) -> tuple[list[str],
     if not known or not models:
         return names, scores
     parts = [folded(texts[i]) for i in known]
-    counts = np.array([-(-len(p) // SEGMENT) for p in parts])
-    starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
-    flat = np.frombuffer(b"".join(p.ljust(n * SEGMENT) for p, n in zip(parts, counts)), np.uint8)
-    lengths = np.full(len(flat) // SEGMENT, SEGMENT)
-    lengths[starts + counts - 1] = [len(p) - (n - 1) * SEGMENT for p, n in zip(parts, counts)]
-    segments = np.ascontiguousarray(flat.reshape(-1, SEGMENT).T)
-    size = np.array([len(p) for p in parts])
-    entropy = np.array(
-        [
-            np.add.reduceat(phrase_counts(m, segments, lengths), starts)
-            * math.log2(m.sample_bytes + 1) / size
-            for m in models
-        ]
-    )
+    entropy = parse(parts, models) * _bits(models) / np.array([len(p) for p in parts])
     best = np.argmin(entropy, axis=0)  # a tie goes to the language that comes first by name
     for j, i in enumerate(known):
         names[i] = models[best[j]].name
@@ -191,7 +205,43 @@ def detect_languages(docs: DataFrame, models: list[LanguageModel]) -> DataFrame:
     return map_batches(ids, batch, "doc_id long, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, models: list[LanguageModel]) -> DataFrame:
-    """The rows of ``docs`` for whose text a language is found, with all their columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-    return filter_rows(docs, lambda texts: [n != UNDETERMINED for n in identify(texts, shared.value)[0]])
+@dataclass
+class KnownLanguages:
+    """Models, and the bits per byte up to which a text is taken to be in one of their languages."""
+
+    models: list[LanguageModel]
+    limit: float
+
+    @classmethod
+    def learn(cls, labelled: DataFrame) -> KnownLanguages:
+        """From ``labelled`` (text, lang): the limit lies above the entropy of labelled texts that a model did not see.
+
+        With fewer than 5 texts in every language there is nothing to compare with. Then only texts are foreign that hardly
+        have two letters in a row in common with the labelled ones.
+        """
+        texts = labelled_sample(labelled)
+        unseen = [text for parts in texts.values() for text in parts[4::5]]
+        models = language_models(texts)
+        if not unseen:
+            return cls(models, FOREIGN_PHRASES * float(_bits(models).max(initial=0)))
+        seen = language_models({name: [t for i, t in enumerate(parts) if i % 5 != 4] for name, parts in texts.items()})
+        entropy = ((parse(unseen, seen) - 1) * _bits(seen)).min(0) / np.array([len(t) for t in unseen])
+        return cls(models, MARGIN * float(np.quantile(entropy, 0.99)))
+
+    def hold(self, texts: list[str]) -> list[bool]:
+        """Whether each text has letters and is in a known language; without any models, letters are enough."""
+        known = [bool(_LETTER.search(t)) for t in texts]
+        parts = [folded(t) for t, letters in zip(texts, known) if letters]
+        if parts and self.models:
+            bits = _bits(self.models)
+            # Phrases come by chance, so a short text may have some more than its share.
+            expected = self.limit * np.array([len(p) for p in parts]) / bits
+            near = iter((parse(parts, self.models) - 1 <= expected + 3 * np.sqrt(expected)).any(0).tolist())
+            known = [letters and next(near) for letters in known]
+        return known
+
+
+def in_known_language(docs: DataFrame, languages: KnownLanguages) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the languages, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(languages)
+    return filter_rows(docs, lambda texts: shared.value.hold(texts))

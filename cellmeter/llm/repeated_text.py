@@ -1,7 +1,7 @@
 """Exact removal of long passages that repeat earlier text, within and across documents.
 
-Every string of 100 bytes that also starts earlier in the corpus is found by merging Burrows-Wheeler
-orders of text shards:
+Every string of 100 bytes that also starts earlier in the corpus is found by sorting the suffixes around text that can
+repeat, many shards at once:
 
 1. Each 100-byte string holds an anchor: of its 32-byte strings, the one with the least hash. Equal strings have
    equal anchors, so only the text around anchors that occur twice can repeat. That text is cut into
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,7 +142,7 @@ def _runs(docs: DataFrame) -> DataFrame:
     """(anchor, doc_id, tag, start, starts, again, meet) of all documents.
 
     Runs whose anchor occurs again in their batch are marked. Only the first of them has to meet other batches' runs of
-    that anchor, in the task given by ``meet``; the others go anywhere.
+    that anchor and has no ``meet``; the others go anywhere, to the task given by it.
     """
 
     def batch(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -150,10 +151,11 @@ def _runs(docs: DataFrame) -> DataFrame:
         row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
         _, first, place, times = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
         meet = mix64(anchors + np.arange(1, len(anchors) + 1, dtype=np.uint64))
-        meet[first] = anchors[first]
+        alone = np.zeros(len(anchors), bool)
+        alone[first] = True
         columns = [anchors.view(np.int64), *(rows.column(c).to_numpy()[row] for c in ("doc_id", "tag")), starts, counts]
         return pa.RecordBatch.from_arrays(
-            [*map(pa.array, columns), pa.array(times[place] > 1), pa.array(meet.view(np.int64))],
+            [*map(pa.array, columns), pa.array(times[place] > 1), pa.array(meet.view(np.int64), mask=alone)],
             ["anchor", "doc_id", "tag", "start", "starts", "again", "meet"],
         )
 
@@ -169,7 +171,7 @@ def _repeated_runs(runs: DataFrame) -> DataFrame:
         held = None  # the last row of the batch before
         for rows in batches:
             rows = pa.Table.from_batches([*([held] if held else []), rows]).combine_chunks().to_batches()[0]
-            meet = rows.column("meet").to_numpy()
+            meet = pc.coalesce(rows.column("meet"), rows.column("anchor")).to_numpy()
             same = meet[1:] == meet[:-1]
             keep = np.append(False, same) | np.append(same, False) | rows.column("again").to_numpy(zero_copy_only=False)
             last = rows.slice(rows.num_rows - 1)
@@ -181,7 +183,8 @@ def _repeated_runs(runs: DataFrame) -> DataFrame:
             yield held.select(columns)
 
     # However common an anchor is, one run of each batch at most comes to the same task.
-    rows = runs.repartition("meet").sortWithinPartitions("meet")
+    meet = F.coalesce("meet", "anchor")
+    rows = runs.repartition(meet).sortWithinPartitions(meet)
     return rows.mapInArrow(shared, f"anchor long, {_PLACE}, starts long")
 
 
@@ -267,6 +270,15 @@ def _spans(segments: DataFrame, anchor_segments: int) -> DataFrame:
     return rows.mapInArrow(merge, f"{_PLACE}, end long, string binary")
 
 
+def _whole_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, tag, end) of the texts that stand in an earlier document as a whole, and so go as a whole."""
+    size = F.octet_length("text")
+    texts = docs.where(size >= LENGTH).select("doc_id", "tag", size.cast("long").alias("end"), F.unhex(F.md5("text")).alias("digest"))
+    place = F.struct("doc_id", "tag")
+    first = texts.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+    return texts.join(first, "digest").where(place > F.col("first")).select("doc_id", "tag", "end").distinct()
+
+
 def remove_repeats(docs: DataFrame, anchor_segments: int = ANCHOR_SEGMENTS) -> DataFrame:
     """One row (doc_id, n_bytes, removed, kept) per row of ``docs`` (doc_id, text), without the bytes that 100-byte strings
     cover which also start earlier: in a smaller doc_id, or further up in the same text.
@@ -282,7 +294,10 @@ def remove_repeats(docs: DataFrame, anchor_segments: int = ANCHOR_SEGMENTS) -> D
         F.hash("text").cast("long").alias("tag"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    found = saved(_spans(_segments(docs, _repeated_runs(_runs(docs))), anchor_segments), "repeated-spans")
+    copies = saved(_whole_copies(docs), "whole-copies")
+    # Only the first of equal texts has to be searched: whatever repeats in the others starts earlier there.
+    runs = _repeated_runs(_runs(docs)).join(copies, ["doc_id", "tag"], "left_anti")
+    found = saved(_spans(_segments(docs, runs), anchor_segments), "repeated-spans")
 
     strings = found.where("string is not null").select("string", "doc_id", "tag", "start")
     place = F.struct("doc_id", "tag", "start")
@@ -292,6 +307,7 @@ def remove_repeats(docs: DataFrame, anchor_segments: int = ANCHOR_SEGMENTS) -> D
         found.where("string is null")
         .select("doc_id", "tag", "start", "end")
         .unionByName(later.select("doc_id", "tag", "start", (F.col("start") + LENGTH).alias("end")))
+        .unionByName(copies.select("doc_id", "tag", F.lit(0).cast("long").alias("start"), "end"))
         .groupBy("doc_id", "tag")
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )

@@ -36,6 +36,9 @@ WINDOW, TOGETHER = 1 << 17, 1 << 18
 #: A space between two tokens in either vocabulary: it follows a character that is none, and something follows it.
 CUTS = re.compile(r"(?<=\S) (?!\Z)")
 
+#: Pairs of ids that are sent to every task, about 100 bytes each; with more, documents' links go to the pairs instead.
+SENT_PAIRS = 1_000_000
+
 SCHEMA = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
     "links array<struct<a: int, b: int, n: long>>"
@@ -292,6 +295,8 @@ def score_links(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
         align_documents(docs, ranks, model).withColumn("row", F.monotonically_increasing_id()), "alignments"
     )
     counts = saved(link_counts(aligned), "link-counts")
+    if counts.count() <= SENT_PAIRS:
+        counts = F.broadcast(counts)
     links = aligned.select("row", F.explode("links").alias("link")).select("row", "link.*")
     n = F.col("n")
     scores = (

@@ -9,6 +9,7 @@ from itertools import accumulate
 import pytest
 import sentencepiece
 
+from cellmeter.llm import token_alignment
 from cellmeter.llm.token_alignment import align_texts, score_links
 from cellmeter.llm.vocabularies import byte_encoding, vocabulary_bytes
 
@@ -50,7 +51,9 @@ def test_texts_equal_the_plain_version(files):
         assert (row, linked) == plainly(text, *files)
 
 
-def test_scores_over_the_corpus(spark, files):
+@pytest.mark.parametrize("sent", [0, 1000])
+def test_scores_over_the_corpus(spark, files, monkeypatch, sent):
+    monkeypatch.setattr(token_alignment, "SENT_PAIRS", sent)
     texts = [None, "", "the cats sat", "the cats sat", "the cat's hat ▁", "internationalisation of the cats", "日本 cats"]
     rows = [*enumerate(texts), (None, "the"), (2, "the")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as links", "'x' as row", "2 as a")
