@@ -18,8 +18,10 @@ from cellmeter.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any language, learning the languages from the labelled documents."""
-    return language_id.in_known_language(docs, language_id.learn_languages(docs))
+    """Drop documents in none of the languages that the labelled documents are in; without labels, those without letters."""
+    if "lang" not in docs.columns:
+        docs = docs.withColumn("lang", F.lit(None).cast("string"))
+    return language_id.in_known_language(docs, language_id.KnownLanguages.learn(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
