@@ -31,7 +31,7 @@ SAMPLE_DOCUMENTS, SAMPLE_CHARS, TOTAL_SAMPLE_BYTES = 80, 600, 160_000
 SEGMENT = 512
 UNDETERMINED = "und"
 #: How far a text's entropy may lie above that of labelled texts, and phrases per byte of a text in another script.
-MARGIN, FOREIGN_PHRASES = 1.2, 0.6
+MARGIN, FOREIGN_PHRASES = 1.4, 0.6
 
 _LETTER = regex.compile(r"\p{L}")
 _OTHER = re.compile(r"[\W\d_]+")
@@ -150,15 +150,21 @@ def phrase_counts(model: LanguageModel, segments: np.ndarray, lengths: np.ndarra
     return phrases
 
 
-def parse(parts: list[bytes], models: list[LanguageModel]) -> np.ndarray:
-    """Phrases of each folded text (column) in each language (row)."""
+def parse_segments(parts: list[bytes], models: list[LanguageModel]) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases of each segment (column) of the folded texts in each language (row), and each text's first segment."""
     counts = np.array([-(-len(p) // SEGMENT) for p in parts])
     starts = np.concatenate([[0], np.cumsum(counts)[:-1]])
     flat = np.frombuffer(b"".join(p.ljust(n * SEGMENT) for p, n in zip(parts, counts)), np.uint8)
     lengths = np.full(len(flat) // SEGMENT, SEGMENT)
     lengths[starts + counts - 1] = [len(p) - (n - 1) * SEGMENT for p, n in zip(parts, counts)]
     segments = np.ascontiguousarray(flat.reshape(-1, SEGMENT).T)
-    return np.array([np.add.reduceat(phrase_counts(m, segments, lengths), starts) for m in models])
+    return np.array([phrase_counts(m, segments, lengths) for m in models]), starts
+
+
+def parse(parts: list[bytes], models: list[LanguageModel]) -> np.ndarray:
+    """Phrases of each folded text (column) in each language (row)."""
+    phrases, starts = parse_segments(parts, models)
+    return np.add.reduceat(phrases, starts, axis=1)
 
 
 def _bits(models: list[LanguageModel]) -> np.ndarray:
@@ -234,9 +240,12 @@ class KnownLanguages:
         parts = [folded(t) for t, letters in zip(texts, known) if letters]
         if parts and self.models:
             bits = _bits(self.models)
+            phrases, starts = parse_segments(parts, self.models)
+            # Each segment in its own best language, because a text may hold several.
+            found = np.add.reduceat((phrases * bits).min(0), starts) / bits.max() - 1
             # Phrases come by chance, so a short text may have some more than its share.
-            expected = self.limit * np.array([len(p) for p in parts]) / bits
-            near = iter((parse(parts, self.models) - 1 <= expected + 3 * np.sqrt(expected)).any(0).tolist())
+            expected = self.limit * np.array([len(p) for p in parts]) / bits.max()
+            near = iter((found <= expected + 3 * np.sqrt(expected)).tolist())
             known = [letters and next(near) for letters in known]
         return known
 
