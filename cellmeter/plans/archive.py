@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from cellmeter.operators.archive_ops import duplicate_report, partition_inventory
 from cellmeter.operators.decoding import decode, with_calendar
 from cellmeter.session import prepare, work_dir
-from cellmeter.sinks.archive import EPOCH, archive_stream, backfill, write_archive
-from cellmeter.sinks.archive_store import ArchiveStore
+from cellmeter.sinks.archive import TARGET_FILE_BYTES, Archive, archive_stream, write_archive
 from cellmeter.sources import tables
-from cellmeter.sources.archive import hour_predicate, read_archive, read_archive_hour
+from cellmeter.sources.archive import BROKER_TIME, hour_predicate, read_archive, read_archive_hour
 from cellmeter.sources.topic import topic_file_stream
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 EXAMPLE_TIME = dt.datetime(2026, 3, 16, 20, 41, 7, tzinfo=dt.timezone.utc)
 EXAMPLE_HOUR = dt.datetime(2026, 3, 16, 20, tzinfo=dt.timezone.utc)
 
@@ -44,7 +44,7 @@ def archive_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "stream-archive")
     for _ in range(2):
         records = topic_file_stream(spark, data_dir, glob="usage_messages.parquet")
-        events = with_calendar(decode(records, keep=("ingest_ts",)))
+        events = with_calendar(decode(records, keep=(BROKER_TIME,)))
         archive_stream(events, root, trigger={"availableNow": True}).awaitTermination()
     return read_archive(spark, root)
 
@@ -63,7 +63,7 @@ def archive_backfill(
     prepare(spark)
     root = work_dir(spark, "backfill")
     records = topic_file_stream(spark, data_dir, glob="usage_messages.parquet")
-    events = with_calendar(decode(records, keep=("ingest_ts",)))
+    events = with_calendar(decode(records, keep=(BROKER_TIME,)))
     archive_stream(events, root, trigger={"availableNow": True}).awaitTermination()
     for _ in range(2):
         backfill_from_topic(tables.messages(spark, data_dir), root, start, end)
@@ -82,7 +82,8 @@ def backfill_from_topic(
         start = start or EPOCH + dt.timedelta(microseconds=span[0])
         end = end or EPOCH + dt.timedelta(microseconds=span[1] + 1)
     inside = (F.col("ingest_ts") >= F.lit(start)) & (F.col("ingest_ts") < F.lit(end))
-    backfill(with_calendar(decode(records.where(inside), keep=("ingest_ts",))), root, start, end)
+    events = with_calendar(decode(records.where(inside), keep=(BROKER_TIME,)))
+    Archive(records.sparkSession, root).replace_range(events, start, end)
 
 
 def archive_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +99,13 @@ def archive_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame
 RETENTION_NOW = dt.datetime(2026, 3, 30, tzinfo=dt.timezone.utc)
 
 
-def archive_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+def archive_compaction(spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Store the archive table with several files per hour, compact it, read it back."""
     prepare(spark)
-    store = ArchiveStore.create(tables.archive(spark, data_dir), work_dir(spark, "compaction"), files_per_hour=2)
-    store.compact(target_file_bytes)
-    return store.read()
+    archive = Archive(spark, work_dir(spark, "compaction"))
+    archive.append(tables.archive(spark, data_dir).repartition(2), rebalance=False)
+    archive.compact(target_file_bytes)
+    return archive.read()
 
 
 def archive_retention_purge(
@@ -111,15 +113,16 @@ def archive_retention_purge(
 ) -> DataFrame:
     """Store the archive table, delete partitions older than the retention, read it back."""
     prepare(spark)
-    store = ArchiveStore.create(tables.archive(spark, data_dir), work_dir(spark, "retention"))
-    store.purge_before(now - dt.timedelta(days=retention_days))
-    return store.read()
+    archive = write_archive(tables.archive(spark, data_dir), work_dir(spark, "retention"))
+    archive.purge_before(now - dt.timedelta(days=retention_days))
+    return archive.read()
 
 
 def subscriber_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase subscribers with a delete edit from a stored archive and subscriber table.
 
-    Returns the archive afterwards; the stored subscriber table loses the same ids.
+    Returns the archive afterwards; the stored subscriber table loses the same ids, and beside it lies how many
+    archived events each id had.
     """
     from cellmeter.plans.subscribers import store_subscribers
 
@@ -127,8 +130,8 @@ def subscriber_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "erasure")
     edits = tables.subscriber_edits(spark, data_dir)
     ids = edits.where(F.col("op") == "delete").select("id").distinct()
-    store = ArchiveStore.create(tables.archive(spark, data_dir), f"{root}/archive")
-    store.erase_ids(ids)
+    archive = write_archive(tables.archive(spark, data_dir), f"{root}/archive")
+    archive.erase_ids(ids).write.parquet(f"{root}/erased")
     users = tables.subscribers(spark, data_dir).join(ids, "id", "left_anti")
     store_subscribers(users, f"{root}/subscribers")
-    return store.read()
+    return archive.read()

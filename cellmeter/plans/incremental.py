@@ -16,7 +16,7 @@ from cellmeter.functions.calendar import hour_start
 from cellmeter.operators.enrich import enrich_archive
 from cellmeter.plans.hourly_job import REPORT_TABLES, hourly_reports, labelled
 from cellmeter.sinks import jdbc as jdbc_sink
-from cellmeter.sinks.archive_store import ArchiveStore
+from cellmeter.sinks.archive import Archive
 from cellmeter.sinks.serving_files import ServingFiles, day_key
 from cellmeter.sources.jdbc import JdbcTarget, read_table
 
@@ -26,9 +26,9 @@ def touched_hours(events: DataFrame) -> DataFrame:
     return events.where(F.col("timestamp").isNotNull()).select(hour_start(F.col("timestamp")).alias("hour")).distinct()
 
 
-def _recompute(store: ArchiveStore, new_events: DataFrame, users: DataFrame, batch: str):
+def _recompute(store: Archive, new_events: DataFrame, users: DataFrame, batch: str):
     """Append the batch once, then the four reports over the hours it touches."""
-    store.append_batch(new_events, batch)
+    store.append(new_events, batch=(batch, 0))
     hours = touched_hours(new_events)
     archive = store.read()
     rows = archive.join(F.broadcast(hours), hour_start(archive["timestamp"]) == hours["hour"], "left_semi")
@@ -36,7 +36,7 @@ def _recompute(store: ArchiveStore, new_events: DataFrame, users: DataFrame, bat
 
 
 def refresh_hours(
-    store: ArchiveStore, new_events: DataFrame, users: DataFrame, target: JdbcTarget, batch: str
+    store: Archive, new_events: DataFrame, users: DataFrame, target: JdbcTarget, batch: str
 ) -> int:
     """Refresh JDBC serving tables for the hours ``new_events`` touch; returns the hour count."""
     hours, reports = _recompute(store, new_events, users, batch)
@@ -52,14 +52,14 @@ def refresh_hours(
 
 
 def refresh_hour_files(
-    store: ArchiveStore, new_events: DataFrame, users: DataFrame, serving: ServingFiles, batch: str
+    store: Archive, new_events: DataFrame, users: DataFrame, serving: ServingFiles, batch: str
 ) -> int:
     """Refresh day-partitioned Parquet serving tables for the days the new events touch.
 
     Every hour of a touched day is recomputed; hours the events did not touch
     come out as they were, so the tables equal a full recomputation.
     """
-    store.append_batch(new_events, batch)
+    store.append(new_events, batch=(batch, 0))
     days = (
         new_events.where(F.col("timestamp").isNotNull()).select(day_key(F.col("timestamp")).alias("_day")).distinct()
     )

@@ -1,32 +1,42 @@
 """Reads of the hour-partitioned Parquet archive.
 
-The archive lives at ``<root>/data`` partitioned by year, month, day and hour
-(UTC). Filters on the four partition columns prune whole directories before any
-file is opened; a filter on ``timestamp`` alone would not.
+Events lie in ``<root>/parts``, partitioned by year, month, day and hour (UTC) below the part that one write
+made. A part never changes. Which of its partitions belong to the archive is listed in ``<root>/versions``, one
+file per version of the archive, and a reader takes the latest. So whoever changes the archive writes new parts first
+and then adds a version, in one step, while readers of an older version find all its files in place.
 
-A backfill stores a range of broker time anew in ``<root>/backfills``. Readers take
-the records of that range from the latest backfill and all others from where they
-were, so no stored file ever has to be deleted for it.
+Filters on the four partition columns prune whole directories before any file is opened; a filter on
+``timestamp`` alone would not.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from cellmeter.schemas import ARCHIVE_COLUMNS, EVENT_SCHEMA, PARTITION_COLUMNS
 
-ARCHIVE_SCHEMA = StructType(
-    list(EVENT_SCHEMA.fields) + [StructField(c, IntegerType()) for c in PARTITION_COLUMNS]
+#: Broker time of an archived event. Archives made from events without it hold none, and no backfill replaces their rows.
+BROKER_TIME = "ingest_ts"
+PART = "part"
+
+_STORED_SCHEMA = StructType(
+    [
+        *EVENT_SCHEMA.fields,
+        StructField(BROKER_TIME, TimestampType()),
+        StructField(PART, StringType()),
+        *[StructField(c, IntegerType()) for c in PARTITION_COLUMNS],
+    ]
 )
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-
-def data_path(root: str) -> str:
-    return f"{root.rstrip('/')}/data"
+Hour = tuple[int | None, int | None, int | None, int | None]
 
 
 def hour_parts(at: dt.datetime) -> tuple[int, int, int, int]:
@@ -44,59 +54,88 @@ def hour_predicate(at: dt.datetime) -> Column:
     )
 
 
-#: Broker time of an archived event. Archives made from events without it hold none, and no backfill replaces their rows.
-BROKER_TIME = "ingest_ts"
+def hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+@dataclass(frozen=True)
+class Partition:
+    """The files of one hour in one part. The hour of events without a time is all None."""
+
+    part: str
+    hour: Hour
+    files: int
+    size: int
+
+    def path(self, root: str) -> str:
+        values = zip(PARTITION_COLUMNS, self.hour)
+        return "/".join([parts_path(root), f"{PART}={self.part}", *(f"{c}={_NO_VALUE if v is None else v}" for c, v in values)])
 
+    def starts_before(self, moment: dt.datetime) -> bool:
+        """Whether the hour starts before ``moment``; events without a time have no hour.
 
-@dataclass(frozen=True, order=True)
-class Backfill:
-    """A stored range [start, end) of broker time, in epoch microseconds; a later ``order`` wins."""
+        The parts are compared as numbers, since event times may lie beyond the years a datetime can hold.
+        """
+        utc = moment.astimezone(dt.timezone.utc)
+        begun = utc > utc.replace(minute=0, second=0, microsecond=0)
+        return None not in self.hour and (*self.hour, 0) < (*hour_parts(utc), int(begun))
 
-    order: str
-    start: int
-    end: int
 
-    def root(self, archive_root: str) -> str:
-        return f"{archive_root.rstrip('/')}/backfills/{self.order}_{self.start}_{self.end}"
+@dataclass
+class Version:
+    """What an archive holds: its partitions, and the last batch taken from each writer that numbers its batches."""
 
-    def holds(self, other: Backfill) -> bool:
-        return self.start <= other.start and other.end <= self.end
+    number: int = 0
+    partitions: list[Partition] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
 
+    def to_json(self) -> str:
+        return json.dumps({"partitions": [astuple(p) for p in self.partitions], "batches": self.batches})
 
-def backfills(spark: SparkSession, root: str) -> list[Backfill]:
-    """The finished backfills of an archive that no later one covers, oldest first."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/backfills/*/data/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    names = [status.getPath().getParent().getParent().getName().split("_") for status in found]
-    ordered = sorted(Backfill(order, int(start), int(end)) for order, start, end in names)
-    return [b for i, b in enumerate(ordered) if not any(later.holds(b) for later in ordered[i + 1 :])]
+    @classmethod
+    def from_json(cls, number: int, text: str) -> Version:
+        stored = json.loads(text)
+        partitions = [Partition(part, tuple(hour), files, size) for part, hour, files, size in stored["partitions"]]
+        return cls(number, partitions, stored["batches"])
+
+
+def parts_path(root: str) -> str:
+    return f"{root.rstrip('/')}/parts"
+
+
+def version_path(root: str, number: int | str) -> str:
+    return f"{root.rstrip('/')}/versions/{number if isinstance(number, str) else f'{number:012d}'}"
+
+
+def latest_version(spark: SparkSession, root: str) -> Version:
+    """The archive's latest version; number 0 and empty if there is none yet."""
+    pattern, fs = hadoop_path(spark, version_path(root, "[0-9]*"))
+    numbers = [int(found.getPath().getName()) for found in fs.globStatus(pattern) or []]
+    if not numbers:
+        return Version()
+    file = fs.open(hadoop_path(spark, version_path(root, max(numbers)))[0])
+    try:
+        return Version.from_json(max(numbers), spark._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8"))
+    finally:
+        file.close()
+
+
+def read_partitions(spark: SparkSession, root: str, partitions: Iterable[Partition]) -> DataFrame:
+    """The events in ``partitions``, with broker time, part and partition columns."""
+    paths = [p.path(root) for p in partitions]
+    if not paths:
+        return spark.createDataFrame([], _STORED_SCHEMA)
+    return spark.read.schema(_STORED_SCHEMA).option("basePath", parts_path(root)).parquet(*paths)
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The whole archive with partition discovery: nine columns, partition parts as int."""
-    stored = backfills(spark, root)
-    if not stored:
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(data_path(root))
-    schema = StructType([*ARCHIVE_SCHEMA.fields, StructField(BROKER_TIME, TimestampType())])
-    roots = [*([root] if _exists(spark, data_path(root)) else []), *(b.root(root) for b in stored)]
-    parts = []
-    for i, part in enumerate(roots, start=len(stored) + 1 - len(roots)):
-        rows = spark.read.schema(schema).parquet(data_path(part))
-        micros = F.unix_micros(BROKER_TIME)
-        for later in stored[i:]:
-            rows = rows.where(F.col(BROKER_TIME).isNull() | (micros < later.start) | (micros >= later.end))
-        parts.append(rows.select(*ARCHIVE_COLUMNS))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+    """The latest version of the archive: nine columns, partition parts as int."""
+    return read_partitions(spark, root, latest_version(spark, root).partitions).select(*ARCHIVE_COLUMNS)
 
 
 def read_archive_hour(spark: SparkSession, root: str, at: dt.datetime) -> DataFrame:
-    """The archived events of the hour containing ``at``, pruned to its directories."""
-    return read_archive(spark, root).where(hour_predicate(at))
+    """The archived events of the hour containing ``at``; no other hour's directory is listed."""
+    partitions = [p for p in latest_version(spark, root).partitions if p.hour == hour_parts(at)]
+    return read_partitions(spark, root, partitions).select(*ARCHIVE_COLUMNS).where(hour_predicate(at))

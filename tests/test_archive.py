@@ -1,9 +1,12 @@
 import pytest
 
 from cellmeter.plans import archive, archive_sql
+from cellmeter.sinks.archive import Archive, ArchiveConflict
+from cellmeter.sources import tables
 from tests.oracle import assert_same, duckdb_for
 from tests.plans import formatted_plan
 
+ARCHIVE_DDL = "bytes long, timestamp timestamp, app string, id string, antenna_id string, year int, month int, day int, hour int"
 CASES = [
     (archive.select_hour, archive_sql.SELECT_HOUR_SQL),
     (archive.archive_hour_scan, archive_sql.ARCHIVE_HOUR_SCAN_SQL),
@@ -34,25 +37,39 @@ def test_select_hour_pushes_filters_to_scan(spark, sf_small):
     assert pushed and "EqualTo(hour,20)" in pushed[0]
 
 
-def test_compaction_leaves_one_file_per_small_partition(spark, sf_small, tmp_path):
-    from cellmeter.sinks.archive_store import ArchiveStore
-    from cellmeter.sources import tables
-
-    store = ArchiveStore.create(tables.archive(spark, sf_small), str(tmp_path / "a"), files_per_hour=4)
-    before = store.read().count()
-    store.compact()
-    parts = store.partitions()
-    for p in parts:
-        files = [f for f in (tmp_path / "a").rglob("*.parquet") if str(f.parent).endswith(p.path.split("/data/")[1])]
-        assert len(files) == 1
-    assert store.read().count() == before
-
-
-def test_store_not_created_here_is_not_maintained(spark, tmp_path):
-    from cellmeter.sinks.archive_store import ArchiveStore
-
-    with pytest.raises(PermissionError):
-        ArchiveStore(spark, str(tmp_path)).compact()
+def test_compaction_leaves_one_file_per_small_hour(spark, sf_small, tmp_path):
+    archive = Archive(spark, str(tmp_path / "a"))
+    archive.append(tables.archive(spark, sf_small).repartition(4), rebalance=False)
+    before, opened = archive.version().partitions, archive.read()
+    rows = opened.count()
+    assert archive.compact() and archive.compact() == []
+    after = archive.version().partitions
+    assert all(p.files == 1 for p in after) and {p.hour for p in after} == {p.hour for p in before}
+    # A reader of the version before still finds its files.
+    assert archive.read().count() == rows == opened.count()
+    assert archive.unused_parts() == sorted(p.path("") for p in before if p not in after) and archive.unused_parts(2) == []
+
+
+def test_steps_in_different_processes_do_not_undo_each_other(spark, tmp_path):
+    """Made-up events; another process appends and compacts while a maintenance step is on its way."""
+    hour = lambda h: spark.createDataFrame([(h, None, "A", f"u{h}", "n", 2026, 3, 2, h)], ARCHIVE_DDL)
+    archive, other = (Archive(spark, str(tmp_path / "a")) for _ in range(2))
+    for h in (1, 1, 2):
+        archive.append(hour(h))
+    write, step = archive._write_part, []
+
+    def interrupted(*args):
+        step.pop()()
+        return write(*args)
+
+    archive._write_part = interrupted
+    step.append(lambda: other.append(hour(3)))
+    archive.erase_ids(spark.createDataFrame([("u2",)], "id string"))
+    assert sorted(r.id for r in other.read().collect()) == ["u1", "u1", "u3"]
+    step.append(lambda: other.compact())
+    with pytest.raises(ArchiveConflict):
+        archive.erase_ids(spark.createDataFrame([("u1",)], "id string"))
+    assert other.read().count() == 3
 
 
 def test_backfill_of_a_live_archive_replaces_only_its_range(spark, tmp_path):
