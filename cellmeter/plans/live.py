@@ -1,18 +1,28 @@
 """Live-layer queries: what the streaming job emits for the recorded topic.
 
-Each function replays the topic with the live layer's micro-batch rules (see
-:mod:`cellmeter.streaming.replay`) and returns the rows the serving tables
-receive.
+The totals, alerts and jobs run as streams (see :mod:`cellmeter.streaming.topic_replay`). Where a query
+asks what the stream dropped or how it was made up, it restates the micro-batch rules over the recorded
+topic (see :mod:`cellmeter.streaming.replay`).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.session import prepare
+from cellmeter.operators.decoding import decode
+from cellmeter.operators.enrich import enrich
+from cellmeter.schemas import LIVE_TABLES
+from cellmeter.session import prepare, work_dir
 from cellmeter.sources import tables
+from cellmeter.sources.jdbc import JdbcTarget, read_table, target_from_env
+from cellmeter.sources.topic import topic_file_stream
 from cellmeter.streaming import replay
+from cellmeter.streaming.live import REPORT_KEYS, REPORT_TABLES, LiveJobConfig, counted_events, live_aggregate
+from cellmeter.streaming.stateful import quota_alerts
+from cellmeter.streaming.topic_replay import minute_watermarks, on_time, run_live_job, run_to_files
 
 LOAD_THRESHOLD = 20_000_000
 
@@ -29,29 +39,32 @@ def _marks_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _report(df: DataFrame, key: str, total: str) -> DataFrame:
-    return df.select(key, F.col("window.start").alias("date"), total)
+def _counted_stream(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The topic as a stream of the subscribers' events, with broker time and the event fields given."""
+    prepare(spark)
+    topic = topic_file_stream(spark, data_dir, glob="usage_messages.parquet")
+    decoded = decode(topic, keep=("ingest_ts",), fields=("timestamp", "id", *fields))
+    return enrich(counted_events(decoded), tables.subscribers(spark, data_dir))
+
+
+def _streamed_totals(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
+    """Stream the topic into one live report and return what it emitted."""
+    key, total = REPORT_KEYS[report], LIVE_TABLES[REPORT_TABLES[report]][1]
+    events = _counted_stream(spark, data_dir, "bytes", key)
+    watermarks = minute_watermarks(tables.messages(spark, data_dir), tables.subscribers(spark, data_dir))
+    return run_to_files(live_aggregate(on_time(events, watermarks), key, total), work_dir(spark, f"live-{report}"))
 
 
 def live_antenna_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = replay.live_totals(
-        _enriched(spark, data_dir), ["antenna_id"], "sum_antenna_bytes", marks_from=_marks_source(spark, data_dir)
-    )
-    return _report(totals, "antenna_id", "sum_antenna_bytes")
+    return _streamed_totals(spark, data_dir, "antenna")
 
 
 def live_user_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = replay.live_totals(
-        _enriched(spark, data_dir), ["id"], "sum_user_bytes", marks_from=_marks_source(spark, data_dir)
-    )
-    return _report(totals, "id", "sum_user_bytes")
+    return _streamed_totals(spark, data_dir, "user")
 
 
 def live_app_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = replay.live_totals(
-        _enriched(spark, data_dir), ["app"], "sum_app_bytes", marks_from=_marks_source(spark, data_dir)
-    )
-    return _report(totals, "app", "sum_app_bytes")
+    return _streamed_totals(spark, data_dir, "app")
 
 
 def live_late_events(spark: SparkSession, data_dir: str, observation: Observation | None = None) -> DataFrame:
@@ -122,8 +135,8 @@ def live_metering_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriber-hours whose running bytes passed the quota, at the micro-batch they did."""
-    return replay.quota_alerts(_enriched(spark, data_dir))
+    """Subscriber-hours whose running bytes passed the quota, at the minute they did."""
+    return run_to_files(quota_alerts(_counted_stream(spark, data_dir, "bytes")), work_dir(spark, "quota-alerts"))
 
 
 def live_hourly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,31 +172,26 @@ def live_hourly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _streamed(spark: SparkSession, data_dir: str, reports: tuple[str, ...], restart: bool) -> tuple:
-    from cellmeter.session import work_dir
-    from cellmeter.sources.jdbc import target_from_env
-    from cellmeter.streaming.live import LiveJobConfig
-    from cellmeter.streaming.topic_replay import broker_hours, replay_through_live_job
-
+def _streamed(spark: SparkSession, data_dir: str, reports: tuple[str, ...], stop_after: dt.timedelta | None = None) -> JdbcTarget:
+    """Run the live job over the recorded topic, stopped and restarted once if ``stop_after`` its first record is given."""
     prepare(spark)
-    messages = tables.messages(spark, data_dir)
-    users = tables.subscribers(spark, data_dir)
-    root = work_dir(spark, "live-job")
-    target = target_from_env(spark, "live-serving")
-    config = LiveJobConfig(archive_root=f"{root}/archive", checkpoint_root=f"{root}/checkpoints", target=target)
-    groups = None
-    if restart:
-        hours = broker_hours(messages)
-        groups = [hours[:24], hours[24:]]
-    replay_through_live_job(messages, users, config, f"{root}/topic", reports=reports, hour_groups=groups)
-    return target, config
+    messages, users = tables.messages(spark, data_dir), tables.subscribers(spark, data_dir)
+    root, target = work_dir(spark, "live-job"), target_from_env(spark, "live-serving")
+    config = LiveJobConfig(f"{root}/archive", f"{root}/checkpoints", target, trigger={"availableNow": True})
+    watermarks = minute_watermarks(messages, users)
+    if stop_after is None:
+        run_live_job(topic_file_stream(spark, data_dir, glob="usage_messages.parquet"), users, config, watermarks, reports)
+        return target
+    stop = messages.agg((F.date_trunc("hour", F.min("ingest_ts")) + F.lit(stop_after)).alias("stop"))
+    early = messages.join(F.broadcast(stop), F.col("ingest_ts") < F.col("stop"), "left_semi")
+    late = messages.join(F.broadcast(stop), F.col("ingest_ts") >= F.col("stop"), "left_semi")
+    for part in (early, late):
+        part.write.mode("append").parquet(f"{root}/topic")
+        run_live_job(topic_file_stream(spark, f"{root}/topic"), users, config, watermarks, reports)
+    return target
 
 
 def _serving_union(spark: SparkSession, target, reports: tuple[str, ...]) -> DataFrame:
-    from cellmeter.sources.jdbc import read_table
-    from cellmeter.streaming.live import REPORT_KEYS, REPORT_TABLES
-    from cellmeter.schemas import LIVE_TABLES
-
     parts = []
     for report in reports:
         table = REPORT_TABLES[report]
@@ -202,19 +210,17 @@ def _serving_union(spark: SparkSession, target, reports: tuple[str, ...]) -> Dat
 
 def live_metering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming live job over the recorded topic; return the three serving tables."""
-    target, _ = _streamed(spark, data_dir, ("antenna", "user", "app"), restart=False)
+    target = _streamed(spark, data_dir, ("antenna", "user", "app"))
     return _serving_union(spark, target, ("antenna", "user", "app"))
 
 
 def live_metering_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """As live_metering_job, stopped after the first 24 broker hours and restarted."""
-    target, _ = _streamed(spark, data_dir, ("antenna", "user", "app"), restart=True)
+    target = _streamed(spark, data_dir, ("antenna", "user", "app"), stop_after=dt.timedelta(hours=24))
     return _serving_union(spark, target, ("antenna", "user", "app"))
 
 
 def jdbc_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the live per-app totals into a serving table; return the table."""
-    from cellmeter.sources.jdbc import read_table
-
-    target, _ = _streamed(spark, data_dir, ("app",), restart=False)
+    target = _streamed(spark, data_dir, ("app",))
     return read_table(spark, target, "bytes_agg_app").select("app", "date", "sum_app_bytes")

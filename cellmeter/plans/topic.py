@@ -12,6 +12,8 @@ from cellmeter.schemas import EVENT_FIELDS
 from cellmeter.session import prepare, work_dir
 from cellmeter.sources import tables
 from cellmeter.sources.topic import MESSAGE_COLUMNS, topic_file_stream
+from cellmeter.streaming.stateful import copies_so_far, read_distinct, store_copies
+from cellmeter.streaming.topic_replay import run_to_files
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,24 +68,11 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
-def _run_to_files(stream: DataFrame, root: str) -> DataFrame:
-    """Drain ``stream`` into Parquet under ``root`` (checkpointed) and read it back."""
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{root}/data")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return stream.sparkSession.read.parquet(f"{root}/data")
-
-
 def message_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the recorded topic as a stream from its beginning; return what was consumed."""
     prepare(spark)
     stream = topic_file_stream(spark, data_dir, glob="usage_messages.parquet")
-    return _run_to_files(stream, work_dir(spark, "replay")).select(*MESSAGE_COLUMNS)
+    return run_to_files(stream, work_dir(spark, "replay")).select(*MESSAGE_COLUMNS)
 
 
 def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +80,7 @@ def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     stream = decode(topic_file_stream(spark, data_dir, glob="usage_messages.parquet"))
     enriched = enrich(stream, tables.subscribers(spark, data_dir))
-    return _run_to_files(enriched, work_dir(spark, "enrich-stream"))
+    return run_to_files(enriched, work_dir(spark, "enrich-stream"))
 
 
 def message_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,15 +89,9 @@ def message_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies are records with equal decoded fields (NULL equal to NULL); the
     first copy is the earliest in (ingest_ts, kafka_partition, kafka_offset).
     """
-    decoded = decode(_messages(spark, data_dir), keep=("kafka_partition", "kafka_offset", "ingest_ts"))
-    rows = decoded.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull())
-    groups = rows.groupBy(*EVENT_FIELDS).agg(
-        F.min(F.struct("ingest_ts", "kafka_partition", "kafka_offset")).alias("_first"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    return groups.select(
-        F.col("_first.kafka_partition").alias("kafka_partition"),
-        F.col("_first.kafka_offset").alias("kafka_offset"),
-        *EVENT_FIELDS,
-        "copies",
-    )
+    prepare(spark)
+    topic = topic_file_stream(spark, data_dir, glob="usage_messages.parquet")
+    counted = copies_so_far(decode(topic, keep=("kafka_partition", "kafka_offset", "ingest_ts")))
+    root = work_dir(spark, "distinct-messages")
+    store_copies(counted, root).awaitTermination()
+    return read_distinct(spark.read.schema(counted.schema).parquet(f"{root}/data"))
