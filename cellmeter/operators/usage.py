@@ -253,16 +253,24 @@ def antenna_traffic_anomalies(archive: DataFrame, history: int = 24, sigmas: flo
     """Antenna-hours above the trailing ``history``-hour mean by more than ``sigmas`` deviations.
 
     The hourly series of each antenna runs from its first to its last active
-    hour, with 0 for silent hours in between.
+    hour, with 0 for silent hours in between. Of a long silence, only the ``history`` hours at either end are built: those in
+    between have nothing but silence before them.
     """
-    hours = antenna_hours(archive)
-    span = hours.groupBy("antenna_id").agg(F.min("hour").alias("_first"), F.max("hour").alias("_last"))
-    grid = span.select(
-        "antenna_id", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    )
-    series = grid.join(hours, ["antenna_id", "hour"], "left").select(
-        "antenna_id", "hour", F.coalesce("bytes", F.lit(0)).alias("bytes")
+    one, reach = F.expr("INTERVAL 1 HOUR"), F.expr(f"INTERVAL {history} HOURS")
+    following = F.lead("hour").over(Window.partitionBy("antenna_id").orderBy("hour"))
+    hours = antenna_hours(archive).withColumn("_next", following)
+    after = F.least(F.col("hour") + reach, F.col("_next") - one)
+    resumes = F.greatest(F.col("_next") - reach, after + one)
+    silent = F.when(F.col("_next") > F.col("hour") + one, F.sequence(F.col("hour") + one, after, one))
+    before_next = F.when(resumes < F.col("_next"), F.sequence(resumes, F.col("_next") - one, one))
+    point = lambda judged: lambda hour: F.struct(hour.alias("hour"), F.lit(0).cast("long").alias("bytes"), F.lit(judged).alias("_judged"))
+    none = F.array().cast("array<struct<hour: timestamp, bytes: bigint, _judged: boolean>>")
+    points = F.concat(
+        F.array(F.struct("hour", F.col("bytes").cast("long").alias("bytes"), F.lit(True).alias("_judged"))),
+        F.coalesce(F.transform(silent, point(True)), none),
+        F.coalesce(F.transform(before_next, point(False)), none),
     )
+    series = hours.select("antenna_id", F.inline(points))
     before = Window.partitionBy("antenna_id").orderBy("hour").rowsBetween(-history, -1)
     stats = series.select(
         "antenna_id",
@@ -271,7 +279,8 @@ def antenna_traffic_anomalies(archive: DataFrame, history: int = 24, sigmas: flo
         F.avg("bytes").over(before).alias("mean"),
         F.stddev_pop("bytes").over(before).alias("stddev"),
         F.count(F.lit(1)).over(before).alias("_n"),
+        "_judged",
     )
     return stats.where(
-        (F.col("_n") == history) & (F.col("bytes") > F.col("mean") + sigmas * F.col("stddev"))
-    ).drop("_n")
+        F.col("_judged") & (F.col("_n") == history) & (F.col("bytes") > F.col("mean") + sigmas * F.col("stddev"))
+    ).drop("_n", "_judged")

@@ -118,6 +118,15 @@ def archive_retention_purge(
     return archive.read()
 
 
+def archive_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive table as it is, repair it, and read it back; rows without a time lie in a quarantine beside it."""
+    prepare(spark)
+    root = work_dir(spark, "repair")
+    archive = write_archive(tables.archive(spark, data_dir), f"{root}/archive")
+    archive.repair(Archive(spark, f"{root}/quarantine"))
+    return archive.read()
+
+
 def subscriber_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase subscribers with a delete edit from a stored archive and subscriber table.
 

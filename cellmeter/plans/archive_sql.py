@@ -47,3 +47,11 @@ WHERE year IS NULL OR month IS NULL OR day IS NULL OR hour IS NULL
 SUBSCRIBER_ERASURE_SQL = """
 SELECT * FROM usage_archive
 WHERE id IS NULL OR id NOT IN (SELECT id FROM subscriber_edits WHERE op = 'delete')"""
+
+ARCHIVE_REPAIR_SQL = """
+SELECT DISTINCT bytes, "timestamp", app, id, antenna_id,
+       CAST(year("timestamp" AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       CAST(month("timestamp" AT TIME ZONE 'UTC') AS INTEGER) AS month,
+       CAST(day("timestamp" AT TIME ZONE 'UTC') AS INTEGER) AS day,
+       CAST(hour("timestamp" AT TIME ZONE 'UTC') AS INTEGER) AS hour
+FROM usage_archive WHERE "timestamp" IS NOT NULL"""

@@ -21,8 +21,8 @@ from cellmeter.sources.jdbc import JdbcTarget, read_table, target_from_env
 from cellmeter.sources.topic import topic_file_stream
 from cellmeter.streaming import replay
 from cellmeter.streaming.live import REPORT_KEYS, REPORT_TABLES, LiveJobConfig, counted_events, live_aggregate
-from cellmeter.streaming.stateful import quota_alerts
-from cellmeter.streaming.topic_replay import minute_watermarks, on_time, run_live_job, run_to_files
+from cellmeter.streaming.stateful import quota_alerts, user_sessions
+from cellmeter.streaming.topic_replay import minute_watermarks, on_time, run_live_job, run_to_files, with_watermarks
 
 LOAD_THRESHOLD = 20_000_000
 
@@ -139,6 +139,13 @@ def live_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_files(quota_alerts(_counted_stream(spark, data_dir, "bytes")), work_dir(spark, "quota-alerts"))
 
 
+def live_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of each subscriber's events with more than five minutes of silence around them."""
+    events = _counted_stream(spark, data_dir, "bytes")
+    watermarks = minute_watermarks(tables.messages(spark, data_dir), tables.subscribers(spark, data_dir))
+    return run_to_files(user_sessions(with_watermarks(events, watermarks)), work_dir(spark, "sessions"))
+
+
 def live_hourly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly antenna bytes from the archived topic against the live totals rolled up.
 

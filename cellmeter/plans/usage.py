@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellmeter.operators import mobility
 from cellmeter.operators import usage as ops
 from cellmeter.session import prepare
 from cellmeter.sources import tables
@@ -50,3 +51,4 @@ peak_hour_per_antenna = _archive_only(ops.peak_hour_per_antenna)
 app_day_over_day = _archive_only(ops.app_day_over_day)
 bytes_rollup_antenna_app = _archive_only(ops.bytes_rollup_antenna_app)
 antenna_traffic_anomalies = _archive_only(ops.antenna_traffic_anomalies)
+antenna_handovers = _archive_only(mobility.antenna_handovers)

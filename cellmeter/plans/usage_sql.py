@@ -208,3 +208,15 @@ series AS (
 )
 SELECT antenna_id, hour, CAST(bytes AS BIGINT) AS bytes, mean, stddev FROM stats
 WHERE n = 24 AND bytes > mean + 3 * stddev"""
+
+ANTENNA_HANDOVERS_SQL = """
+WITH steps AS (
+  SELECT id, antenna_id AS from_antenna, "timestamp" AS moment,
+         lead(antenna_id) OVER w AS to_antenna, lead("timestamp") OVER w AS next_at
+  FROM (SELECT DISTINCT id, antenna_id, "timestamp" FROM usage_archive
+        WHERE id IS NOT NULL AND antenna_id IS NOT NULL AND "timestamp" IS NOT NULL)
+  WINDOW w AS (PARTITION BY id ORDER BY "timestamp", antenna_id)
+)
+SELECT from_antenna, to_antenna, count(*) AS handovers, count(DISTINCT id) AS subscribers
+FROM steps WHERE from_antenna <> to_antenna AND next_at <= moment + INTERVAL 1 HOUR
+GROUP BY from_antenna, to_antenna"""

@@ -16,6 +16,7 @@ CASES = [
     (archive.archive_partition_inventory, archive_sql.ARCHIVE_PARTITION_INVENTORY_SQL),
     (archive.archive_compaction, archive_sql.ARCHIVE_COMPACTION_SQL),
     (archive.archive_retention_purge, archive_sql.ARCHIVE_RETENTION_PURGE_SQL),
+    (archive.archive_repair, archive_sql.ARCHIVE_REPAIR_SQL),
     (archive.subscriber_erasure, archive_sql.SUBSCRIBER_ERASURE_SQL),
 ]
 
@@ -50,6 +51,21 @@ def test_compaction_leaves_one_file_per_small_hour(spark, sf_small, tmp_path):
     assert archive.unused_parts() == sorted(p.path("") for p in before if p not in after) and archive.unused_parts(2) == []
 
 
+def test_a_second_repair_changes_nothing(spark, odd, tmp_path):
+    archive = Archive(spark, str(tmp_path / "a"))
+    quarantine = Archive(spark, str(tmp_path / "q"))
+    events = tables.archive(spark, odd)
+    archive.append(events)
+    assert archive.repair(quarantine)
+    version, rows = archive.version(), archive.read().count()
+    assert archive.repair(quarantine) == [] and archive.version() == version
+    assert quarantine.read().count() == events.where("timestamp is null").count() > 0
+    # A copy in another hour, and one row in the wrong hour.
+    row = archive.read().limit(2)
+    archive.append(row.selectExpr("bytes", "timestamp", "app", "id", "antenna_id", "1999 as year", "1 as month", "1 as day", "1 as hour"))
+    assert len(archive.repair(quarantine)) <= 3 and archive.read().count() == rows
+
+
 def test_steps_in_different_processes_do_not_undo_each_other(spark, tmp_path):
     """Made-up events; another process appends and compacts while a maintenance step is on its way."""
     hour = lambda h: spark.createDataFrame([(h, None, "A", f"u{h}", "n", 2026, 3, 2, h)], ARCHIVE_DDL)

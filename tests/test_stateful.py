@@ -1,8 +1,14 @@
 """State between micro-batches. All events are made up for the test."""
 
 import datetime as dt
+from itertools import groupby
 
-from cellmeter.streaming.stateful import copies_so_far, quota_alerts, read_distinct, store_copies
+import pytest
+
+from cellmeter.plans import live
+from cellmeter.sources import tables
+from cellmeter.streaming import replay
+from cellmeter.streaming.stateful import copies_so_far, quota_alerts, read_distinct, store_copies, user_sessions
 
 BASE = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
 at = lambda minute: BASE + dt.timedelta(minutes=minute)
@@ -52,3 +58,49 @@ def test_copies_are_counted_over_micro_batches(spark, tmp_path):
     found = read_distinct(spark.read.parquet(str(tmp_path / "out" / "data"))).select("kafka_offset", "bytes", "copies").collect()
     assert sorted(tuple(r) for r in found) == [(1, 5, 3), (3, 6, 1), (4, 7, 1), (7, 8, 1), (8, 9, 1)]
     assert held == [3, 4, 2, 2]
+
+
+def sessions_by_minute(events, gap=300_000_000):
+    """(id, start, end, events, bytes) by the rules, one event after the other; ``events``: (minute, watermark before, time, bytes, id)."""
+    open_, done, final = [], [], max(e[2] for e in events) - 10_000_000
+    for (_, mark), batch in groupby(sorted(events, key=lambda e: (e[0], e[2])), key=lambda e: e[:2]):
+        if mark is not None:
+            done += [s for s in open_ if s[2] + gap <= mark]
+            open_ = [s for s in open_ if s[2] + gap > mark]
+        batch = list(batch)
+        late = [e for e in batch if mark is not None and e[2] + gap <= mark]
+        waiting = [e for e in batch if e not in late] + sorted(late, key=lambda e: -e[2])
+        for _, _, time, size, who in waiting:
+            near = [s for s in open_ if s[0] == who and s[1] - gap <= time <= s[2] + gap]
+            if near or mark is None or time + gap > mark:
+                sizes = [x for x in (*(s[4] for s in near), size) if x is not None]
+                open_ = [s for s in open_ if s not in near]
+                open_.append((who, min([time, *(s[1] for s in near)]), max([time, *(s[2] for s in near)]), sum(s[3] for s in near) + 1, sum(sizes) if sizes else None))
+    return sorted((s[0], s[1], s[2] + gap, *s[3:]) for s in done + open_ if s[2] + gap <= final)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd"])
+def test_sessions_of_the_recorded_topic(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    enriched = replay.live_enriched(tables.messages(spark, folder), tables.subscribers(spark, folder))
+    rows = enriched.join(replay.batch_watermarks(enriched), "batch")
+    events = rows.selectExpr("unix_micros(batch)", "unix_micros(watermark_before)", "unix_micros(timestamp)", "bytes", "id").collect()
+    found = live.live_user_sessions(spark, folder).selectExpr("id", "unix_micros(session_start)", "unix_micros(session_end)", "events", "bytes")
+    expected = sessions_by_minute([tuple(e) for e in events])
+    assert sorted(tuple(r) for r in found.collect()) == expected and len(expected) > 100
+
+
+def test_a_late_event_bridges_two_sessions(spark, tmp_path):
+    schema = "id string, bytes long, timestamp timestamp, ingest_ts timestamp"
+    found = []
+    # The last but one is too late for a session of its own, and nothing is open near it.
+    for minutes in ([0, 9], [12], [4.5], [20], [3], [40]):
+        rows = [("a", 1, at(m), at(60 + len(found))) for m in minutes]
+        stream = step(spark, str(tmp_path / "in"), rows, schema)
+        writer = user_sessions(stream).writeStream.format("parquet").option("path", str(tmp_path / "out"))
+        query = writer.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start()
+        query.awaitTermination()
+        rows = spark.read.parquet(str(tmp_path / "out")).selectExpr("minute(session_start)", "minute(session_end)", "events")
+        found.append(sorted(tuple(r) for r in rows.collect()))
+    first = [(0, 5, 1)]
+    assert found == [first, first, first + [], first + [(4, 17, 3)], first + [(4, 17, 3)], first + [(4, 17, 3), (20, 25, 1)]]
