@@ -16,6 +16,8 @@ from cellmeter.session import work_dir
 #: Rows and bytes of one Arrow batch handed to Python, which bound a task's memory.
 BATCH_ROWS, BATCH_BYTES = 2000, 8 << 20
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -56,7 +58,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path, compression="zstd")
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    # What follows reads the files, so the shuffles behind them need not stay on the executors' disks.
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -296,7 +296,7 @@ def remove_repeats(docs: DataFrame, anchor_segments: int = ANCHOR_SEGMENTS) -> D
     )
     copies = saved(_whole_copies(docs), "whole-copies")
     # Only the first of equal texts has to be searched: whatever repeats in the others starts earlier there.
-    runs = _repeated_runs(_runs(docs)).join(copies, ["doc_id", "tag"], "left_anti")
+    runs = saved(_repeated_runs(_runs(docs)).join(copies, ["doc_id", "tag"], "left_anti"), "repeated-runs")
     found = saved(_spans(_segments(docs, runs), anchor_segments), "repeated-spans")
 
     strings = found.where("string is not null").select("string", "doc_id", "tag", "start")
