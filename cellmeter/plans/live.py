@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.operators.decoding import decode
-from cellmeter.operators.enrich import enrich
+from cellmeter.operators.enrich import enrich, enrich_archive, known_ids
 from cellmeter.schemas import LIVE_TABLES
 from cellmeter.session import prepare, work_dir
 from cellmeter.sources import tables
@@ -179,6 +179,57 @@ def live_hourly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every topic record in the live totals, per hour of broker time: records and bytes by outcome.
+
+    The first that fits counts: no_time, future (over an hour ahead of broker time), unknown_user, late (its window had
+    closed), open (its window has not closed yet), or counted. A record counts once, however often its id is listed.
+    """
+    prepare(spark)
+    messages, users = tables.messages(spark, data_dir), tables.subscribers(spark, data_dir)
+    marks = replay.batch_watermarks(_marks_source(spark, data_dir)).withColumnRenamed("batch", "minute")
+    known = known_ids(users).select(F.col("id").alias("known_id"))
+    rows = decode(messages, keep=("ingest_ts",), fields=("bytes", "timestamp", "id"))
+    rows = rows.join(known, F.col("id") == F.col("known_id"), "left")
+    rows = rows.join(marks, F.date_trunc("minute", "ingest_ts") == F.col("minute"), "left")
+    # Not by window(), which drops rows without a time.
+    size = F.lit(30_000_000)
+    micros = F.unix_micros("timestamp")
+    rows = rows.withColumn("closes", F.timestamp_micros(micros - F.pmod(micros, size) + size))
+    outcome = (
+        F.when(F.col("timestamp").isNull(), "no_time")
+        .when(F.col("timestamp") > F.col("ingest_ts") + F.expr(f"INTERVAL {replay.GUARD}"), "future")
+        .when(F.col("known_id").isNull(), "unknown_user")
+        .when(F.col("closes") <= F.col("watermark_before"), "late")
+        .when(F.col("closes") > F.col("final_watermark"), "open")
+        .otherwise("counted")
+    )
+    return rows.groupBy(F.date_trunc("hour", "ingest_ts").alias("hour"), outcome.alias("outcome")).agg(
+        F.count("*").alias("records"), F.sum("bytes").alias("bytes")
+    )
+
+
+HANDED_OVER = dt.datetime(2026, 3, 30, tzinfo=dt.timezone.utc)
+
+
+def lambda_hourly_totals(spark: SparkSession, data_dir: str, handed_over: dt.datetime = HANDED_OVER) -> DataFrame:
+    """Hourly bytes by antenna, user and app: from the archive before ``handed_over``, from the live totals after it.
+
+    ``handed_over`` is the first hour that the batch layer has not covered, so no hour mixes both layers.
+    """
+    prepare(spark)
+    at = F.lit(handed_over)
+    enriched = enrich_archive(tables.archive(spark, data_dir).where(F.col("timestamp") < at), tables.subscribers(spark, data_dir))
+    keys = [F.struct(F.lit(report).alias("report"), F.col(key).alias("key")) for report, key in REPORT_KEYS.items()]
+    # One row per app, user, antenna and hour first, so that only these are tripled.
+    sums = enriched.groupBy(*REPORT_KEYS.values(), F.date_trunc("hour", "timestamp").alias("date")).agg(F.sum("bytes").alias("total"))
+    batch = sums.select(F.inline(F.array(*keys)), "date", "total", F.lit("batch").alias("layer"))
+    live = live_metering_totals(spark, data_dir).where(F.col("date") >= at)
+    live = live.select("report", "key", F.date_trunc("hour", "date").alias("date"), "total", F.lit("live").alias("layer"))
+    totals = batch.unionByName(live).groupBy("report", "key", "date", "layer").agg(F.sum("total").alias("total"))
+    return totals.select("report", "key", "date", "total", "layer")
+
+
 def _streamed(spark: SparkSession, data_dir: str, reports: tuple[str, ...], stop_after: dt.timedelta | None = None) -> JdbcTarget:
     """Run the live job over the recorded topic, stopped and restarted once if ``stop_after`` its first record is given."""
     prepare(spark)

@@ -133,3 +133,38 @@ SELECT coalesce(b.antenna_id, l.antenna_id) AS antenna_id, coalesce(b.hour, l.ho
 FROM batch_side b FULL OUTER JOIN live_side l
   ON b.antenna_id IS NOT DISTINCT FROM l.antenna_id AND b.hour = l.hour"""
 )
+
+LIVE_RECORD_OUTCOMES_SQL = (
+    "WITH"
+    + DECODED
+    + _marks("10 SECOND")
+    + """,
+judged AS (
+  SELECT d.ingest_ts, d.bytes,
+         CASE WHEN d."timestamp" IS NULL THEN 'no_time'
+              WHEN d."timestamp" > d.ingest_ts + INTERVAL 1 HOUR THEN 'future'
+              WHEN d.id IS NULL OR d.id NOT IN (SELECT id FROM subscribers WHERE id IS NOT NULL) THEN 'unknown_user'
+              WHEN time_bucket(INTERVAL 30 SECOND, d."timestamp") + INTERVAL 30 SECOND <= m.before THEN 'late'
+              WHEN time_bucket(INTERVAL 30 SECOND, d."timestamp") + INTERVAL 30 SECOND > m.final THEN 'open'
+              ELSE 'counted' END AS outcome
+  FROM decoded d LEFT JOIN marks m ON m.batch = time_bucket(INTERVAL 1 MINUTE, d.ingest_ts)
+)
+SELECT time_bucket(INTERVAL 1 HOUR, ingest_ts) AS hour, outcome, count(*) AS records, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM judged GROUP BY ALL"""
+)
+
+_BATCH_HOURS = """
+SELECT '{report}' AS report, a.{key} AS key, time_bucket(INTERVAL 1 HOUR, a."timestamp") AS date,
+       CAST(sum(a.bytes) AS BIGINT) AS total, 'batch' AS layer
+FROM usage_archive a JOIN subscribers s ON a.id = s.id
+WHERE a."timestamp" < TIMESTAMPTZ '2026-03-30 00:00:00+00' GROUP BY ALL"""
+
+LAMBDA_HOURLY_TOTALS_SQL = (
+    " UNION ALL ".join(
+        _BATCH_HOURS.format(report=report, key=key)
+        for report, key in (("antenna", "antenna_id"), ("user", "id"), ("app", "app"))
+    )
+    + " UNION ALL SELECT report, key, time_bucket(INTERVAL 1 HOUR, date), CAST(sum(total) AS BIGINT), 'live' FROM ("
+    + LIVE_METERING_JOB_SQL
+    + ") WHERE date >= TIMESTAMPTZ '2026-03-30 00:00:00+00' GROUP BY ALL"
+)
