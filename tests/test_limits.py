@@ -11,7 +11,7 @@ from cellmeter.operators.usage import hourly_active_users
 from cellmeter.plans import topic
 from cellmeter.session import prepare
 from cellmeter.sinks import jdbc
-from cellmeter.sinks.archive_store import Partition
+from cellmeter.sources.archive import Partition
 
 UTC = dt.timezone.utc
 
@@ -28,7 +28,7 @@ def test_subscriber_of_an_event_in_a_far_year(spark):
 
 def test_retention_compares_far_years():
     cutoff = dt.datetime(2026, 3, 2, 5, 30, tzinfo=UTC)
-    before = lambda *hour: Partition("p", hour, 0).starts_before(cutoff)
+    before = lambda *hour: Partition("p", hour, 1, 0).starts_before(cutoff)
     assert before(2026, 3, 2, 5) and before(2025, 12, 31, 23)
     assert not before(2026, 3, 2, 6) and not before(58212, 1, 1, 0) and not before(None, None, None, None)
 
