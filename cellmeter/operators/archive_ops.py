@@ -44,3 +44,24 @@ def partition_inventory(archive: DataFrame) -> DataFrame:
         F.min("timestamp").alias("min_ts"),
         F.max("timestamp").alias("max_ts"),
     )
+
+
+def topic_audit(archive: DataFrame, topic: DataFrame) -> DataFrame:
+    """Per hour partition, how the archive differs from the decoded ``topic``; both have the nine archive columns.
+
+    Events are the same if all nine columns are (NULL equals NULL). ``missing`` counts the copies that only the topic has and ``surplus`` those that
+    only the archive has, and the bytes of both follow. Each side's copies are counted before anything is shuffled.
+    """
+    sides = [rows.select(*ARCHIVE_COLUMNS, F.lit(int(held)).alias("held")) for held, rows in enumerate((topic, archive))]
+    counts = sides[0].unionByName(sides[1]).groupBy(*ARCHIVE_COLUMNS)
+    counts = counts.agg(F.count_if(F.col("held") == 0).alias("sent"), F.count_if(F.col("held") == 1).alias("stored"))
+    missing, surplus = (F.greatest(F.col(a) - F.col(b), F.lit(0)) for a, b in (("sent", "stored"), ("stored", "sent")))
+    size = F.coalesce("bytes", F.lit(0))
+    return counts.groupBy(*PARTITION_COLUMNS).agg(
+        F.sum("sent").alias("topic_rows"),
+        F.sum("stored").alias("archive_rows"),
+        F.sum(missing).alias("missing"),
+        F.sum(surplus).alias("surplus"),
+        F.sum(missing * size).alias("missing_bytes"),
+        F.sum(surplus * size).alias("surplus_bytes"),
+    )

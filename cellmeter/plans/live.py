@@ -21,6 +21,7 @@ from cellmeter.sources.jdbc import JdbcTarget, read_table, target_from_env
 from cellmeter.sources.topic import topic_file_stream
 from cellmeter.streaming import replay
 from cellmeter.streaming.live import REPORT_KEYS, REPORT_TABLES, LiveJobConfig, counted_events, live_aggregate
+from cellmeter.streaming.outages import outage_alerts, outages
 from cellmeter.streaming.stateful import quota_alerts, user_sessions
 from cellmeter.streaming.topic_replay import minute_watermarks, on_time, run_live_job, run_to_files, with_watermarks
 
@@ -146,6 +147,13 @@ def live_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_files(user_sessions(with_watermarks(events, watermarks)), work_dir(spark, "sessions"))
 
 
+def live_antenna_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Antennas that were silent for over two hours, and when they came back."""
+    prepare(spark)
+    topic = topic_file_stream(spark, data_dir, glob="usage_messages.parquet")
+    return outages(run_to_files(outage_alerts(topic), work_dir(spark, "outages")))
+
+
 def live_hourly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly antenna bytes from the archived topic against the live totals rolled up.
 

@@ -168,3 +168,15 @@ LAMBDA_HOURLY_TOTALS_SQL = (
     + LIVE_METERING_JOB_SQL
     + ") WHERE date >= TIMESTAMPTZ '2026-03-30 00:00:00+00' GROUP BY ALL"
 )
+
+LIVE_ANTENNA_OUTAGES_SQL = (
+    "WITH"
+    + DECODED
+    + """,
+signs AS (
+  SELECT antenna_id, ingest_ts AS last_seen, lead(ingest_ts) OVER (PARTITION BY antenna_id ORDER BY ingest_ts) AS seen_again
+  FROM decoded WHERE antenna_id IS NOT NULL
+)
+SELECT antenna_id, last_seen, last_seen + INTERVAL 2 HOUR AS alert_at, seen_again FROM signs
+WHERE coalesce(seen_again, (SELECT max(ingest_ts) FROM usage_messages)) > last_seen + INTERVAL 2 HOUR"""
+)

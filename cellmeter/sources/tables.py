@@ -28,6 +28,11 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "usage_archive")
 
 
+def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived events of earlier weeks, to learn from; columns as in ``archive``."""
+    return read_table(spark, data_dir, "usage_history")
+
+
 def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriber export: id, name, email, quota."""
     return read_table(spark, data_dir, "subscribers")

@@ -19,7 +19,7 @@ def test_live_matches_reference_sql(spark, sf_mid, query, sql):
     assert assert_same(query(spark, sf_mid), duckdb_for(sf_mid), sql) > 0 or query is live.live_antenna_load_alerts
 
 
-@pytest.mark.parametrize("name", ["live_quota_alerts", "live_hourly_reconciliation", "live_record_outcomes", "lambda_hourly_totals"])
+@pytest.mark.parametrize("name", ["live_quota_alerts", "live_antenna_outages", "live_hourly_reconciliation", "live_record_outcomes", "lambda_hourly_totals"])
 def test_live_extras_match_reference_sql(spark, odd, name):
     sql = getattr(live_sql, name.upper() + "_SQL")
     assert assert_same(getattr(live, name)(spark, odd), duckdb_for(odd), sql) > 0

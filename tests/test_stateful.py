@@ -8,6 +8,7 @@ import pytest
 from cellmeter.plans import live
 from cellmeter.sources import tables
 from cellmeter.streaming import replay
+from cellmeter.streaming.outages import outage_alerts, outages
 from cellmeter.streaming.stateful import copies_so_far, quota_alerts, read_distinct, store_copies, user_sessions
 
 BASE = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
@@ -104,3 +105,22 @@ def test_a_late_event_bridges_two_sessions(spark, tmp_path):
         found.append(sorted(tuple(r) for r in rows.collect()))
     first = [(0, 5, 1)]
     assert found == [first, first, first + [], first + [(4, 17, 3)], first + [(4, 17, 3)], first + [(4, 17, 3), (20, 25, 1)]]
+
+
+def test_an_outage_alerts_before_the_antenna_is_back(spark, tmp_path):
+    schema = "ingest_ts timestamp, value binary"
+    found = []
+    # Antenna n is silent for exactly two hours, then for longer; the last batch holds a whole outage of n. Other records keep the clock going.
+    for signs in ([(0, "n"), (1, "m")], [(120, "n"), (125, None)], [(241, None)], [(300, "n")], [(500, "n"), (501, "m")]):
+        rows = [(at(minute), f'{{"antenna_id": "{name}"}}'.encode() if name else b"") for minute, name in signs]
+        alerts = outage_alerts(step(spark, str(tmp_path / "in"), rows, schema))
+        writer = alerts.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+        writer.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination()
+        stored = spark.read.schema(alerts.schema).parquet(str(tmp_path / "out"))
+        minute = lambda column: f"cast((unix_seconds({column}) - {int(BASE.timestamp())}) / 60 as int)"
+        both = outages(stored).selectExpr("antenna_id", minute("last_seen"), minute("alert_at"), minute("seen_again"))
+        found.append((stored.count(), sorted(tuple(r) for r in both.collect())))
+    m, n = ("m", 1, 121, None), ("n", 120, 240, None)
+    assert found[:3] == [(0, []), (1, [m]), (2, [m, n])]
+    assert found[3] == (3, [m, ("n", 120, 240, 300)])
+    assert found[4] == (6, [("m", 1, 121, 501), ("n", 120, 240, 300), ("n", 300, 420, 500)])
