@@ -57,7 +57,7 @@ def _member(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$.{name}", "variant")
 
 
-def _is_number(kind: Column) -> Column:
+def is_number(kind: Column) -> Column:
     return kind.isin(*_INTEGER_TYPES, "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
@@ -71,11 +71,11 @@ def timestamp_value(member: Column, kind: Column) -> Column:
     from_text = F.when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(F.regexp_replace(zoned, " ", "T")))
     seconds = F.try_variant_get(member, "$", "decimal(38,9)")
     from_number = F.when(F.abs(seconds) <= _MAX_EPOCH_SECONDS, F.timestamp_seconds(seconds))
-    return F.when(kind == "STRING", from_text).when(_is_number(kind), from_number)
+    return F.when(kind == "STRING", from_text).when(is_number(kind), from_number)
 
 
 def text_value(member: Column, kind: Column) -> Column:
-    return F.when((kind == "STRING") | _is_number(kind), F.try_variant_get(member, "$", "string"))
+    return F.when((kind == "STRING") | is_number(kind), F.try_variant_get(member, "$", "string"))
 
 
 _TYPED = {
