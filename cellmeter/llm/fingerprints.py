@@ -22,14 +22,16 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cellmeter.llm.common import bound_batches, map_batches, mix64, saved
+from cellmeter.llm.common import bound_batches, fresh_name, map_batches, mix64, saved
 
 #: Cells of each of a table's three parts, in the fingerprint that is stored.
 BASE_PART = 6
 #: A paragraph ends at a line end or sentence end, or after so many words.
 PARAGRAPH_WORDS = 12
 
+_CELL = np.dtype([("n", "<i4"), ("d", "<u8"), ("c", "<u4")])
 _ENDS = re.compile(r"\n|(?<=[.!?])\s")
 
 
@@ -130,7 +132,7 @@ def likeness(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
 def fingerprint_strings(texts: list[str], documents: list[np.ndarray]) -> list[str]:
     """Printable fingerprints: digest of the whole text, then the cells of the smallest table."""
     t, width = build_tables(documents, BASE_PART), 3 * BASE_PART
-    cells = np.zeros(len(t.counts), np.dtype([("n", "<i4"), ("d", "<u8"), ("c", "<u4")]))
+    cells = np.zeros(len(t.counts), _CELL)
     cells["n"], cells["d"], cells["c"] = t.counts, t.digests, t.checks
     return [
         f"{xxhash.xxh3_64_hexdigest(text)}:{base64.b64encode(cells[i * width : (i + 1) * width].tobytes()).decode()}"
@@ -138,6 +140,41 @@ def fingerprint_strings(texts: list[str], documents: list[np.ndarray]) -> list[s
     ]
 
 
+def read_tables(fingerprints: list[str]) -> Tables:
+    """The tables that ``fingerprint_strings`` wrote."""
+    cells = np.frombuffer(b"".join(base64.b64decode(f.partition(":")[2]) for f in fingerprints), _CELL)
+    return Tables(BASE_PART, *(np.ascontiguousarray(cells[name]) for name in _CELL.names))
+
+
+def compare_fingerprints(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """``pairs`` with three more columns on the stored fingerprints in the columns ``first`` and ``second``.
+
+    ``only_first`` and ``only_second`` count the paragraphs that one document has and the other lacks, and ``likeness`` is the share of all
+    paragraphs that both have; two texts without paragraphs are alike. All are NULL if a fingerprint is missing, or if the documents
+    differ in more paragraphs than the stored tables can tell apart (about 14); larger tables then need the texts. The texts are not read.
+    """
+    names = [fresh_name(pairs, c) for c in ("only_first", "only_second", "likeness")]
+
+    def compare(rows: pa.RecordBatch) -> pa.Table:
+        sides = [rows.column(c).to_pylist() for c in (first, second)]
+        known = [i for i, pair in enumerate(zip(*sides)) if None not in pair]
+        a, b = (read_tables([side[i] for i in known]) for side in sides)
+        only_a, only_b, done = peel(a.minus(b), len(known))
+        # Every paragraph is in three cells.
+        total = a.counts.reshape(len(known), -1).sum(axis=1) // 3 + only_b if known else only_b
+        alike = np.where(total > 0, (total - only_a - only_b) / np.maximum(total, 1), 1.0)
+        table = pa.Table.from_batches([rows])
+        for name, values, kind in zip(names, (only_a, only_b, alike), (pa.int64(), pa.int64(), pa.float64())):
+            column: list = [None] * rows.num_rows
+            for i, value, told in zip(known, values.tolist(), done):
+                column[i] = value if told else None
+            table = table.append_column(name, pa.array(column, kind))
+        return table
+
+    added = [StructField(n, t) for n, t in zip(names, (LongType(), LongType(), DoubleType()))]
+    return map_batches(pairs, compare, StructType([*pairs.schema.fields, *added]))
+
+
 def with_tail_of(text: str, following: str) -> str:
     """``text`` with its last third replaced by as much of the start of ``following``."""
     cut = len(text) // 3

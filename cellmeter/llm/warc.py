@@ -22,6 +22,8 @@ from cellmeter.llm.common import BATCH_BYTES, bound_batches, saved
 MIN_REVISIT_BYTES = 100
 #: Captures of one archive file, which bound its size; a reader holds one file at a time.
 CAPTURES_PER_FILE = 2000
+#: The profile that the WARC standard names for revisits with an identical payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _END = "\r\n"
 _FIELDS = {
@@ -92,6 +94,7 @@ def write_captures(pages: DataFrame, path: str, date: str, compression: str = "g
             {
                 "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
                 "WARC-Record-ID": response,
+                "WARC-Profile": F.when(revisit, F.lit(SAME_PAYLOAD)),
                 "WARC-Refers-To": F.when(revisit, name("response", F.col("kept"))),
                 "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
                 **common,
