@@ -13,7 +13,7 @@ from cellmeter.session import prepare, work_dir
 from cellmeter.sinks.archive import TARGET_FILE_BYTES, Archive, archive_stream, write_archive
 from cellmeter.sources import tables
 from cellmeter.sources.archive import BROKER_TIME, hour_predicate, read_archive, read_archive_hour
-from cellmeter.sources.topic import topic_file_stream
+from cellmeter.sources.topic import topic_table_stream
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 EXAMPLE_TIME = dt.datetime(2026, 3, 16, 20, 41, 7, tzinfo=dt.timezone.utc)
@@ -43,7 +43,7 @@ def archive_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     root = work_dir(spark, "stream-archive")
     for _ in range(2):
-        records = topic_file_stream(spark, data_dir, glob="usage_messages.parquet")
+        records = topic_table_stream(spark, data_dir)
         events = with_calendar(decode(records, keep=(BROKER_TIME,)))
         archive_stream(events, root, trigger={"availableNow": True}).awaitTermination()
     return read_archive(spark, root)
@@ -62,7 +62,7 @@ def archive_backfill(
     """
     prepare(spark)
     root = work_dir(spark, "backfill")
-    records = topic_file_stream(spark, data_dir, glob="usage_messages.parquet")
+    records = topic_table_stream(spark, data_dir)
     events = with_calendar(decode(records, keep=(BROKER_TIME,)))
     archive_stream(events, root, trigger={"availableNow": True}).awaitTermination()
     for _ in range(2):

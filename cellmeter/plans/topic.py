@@ -16,7 +16,7 @@ from cellmeter.session import prepare, work_dir
 from cellmeter.sinks.archive import Archive, write_archive
 from cellmeter.sources import tables
 from cellmeter.sources.archive import BROKER_TIME, hadoop_path
-from cellmeter.sources.topic import MESSAGE_COLUMNS, topic_file_stream
+from cellmeter.sources.topic import MESSAGE_COLUMNS, topic_table_stream
 from cellmeter.streaming.stateful import copies_so_far, read_distinct, store_copies
 from cellmeter.streaming.topic_replay import run_to_files
 
@@ -133,14 +133,14 @@ def message_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the recorded topic as a stream from its beginning; return what was consumed."""
     prepare(spark)
-    stream = topic_file_stream(spark, data_dir, glob="usage_messages.parquet")
+    stream = topic_table_stream(spark, data_dir)
     return run_to_files(stream, work_dir(spark, "replay")).select(*MESSAGE_COLUMNS)
 
 
 def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the topic stream and join each record to the subscriber table, statelessly."""
     prepare(spark)
-    stream = decode(topic_file_stream(spark, data_dir, glob="usage_messages.parquet"))
+    stream = decode(topic_table_stream(spark, data_dir))
     enriched = enrich(stream, tables.subscribers(spark, data_dir))
     return run_to_files(enriched, work_dir(spark, "enrich-stream"))
 
@@ -152,7 +152,7 @@ def message_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     first copy is the earliest in (ingest_ts, kafka_partition, kafka_offset).
     """
     prepare(spark)
-    topic = topic_file_stream(spark, data_dir, glob="usage_messages.parquet")
+    topic = topic_table_stream(spark, data_dir)
     counted = copies_so_far(decode(topic, keep=("kafka_partition", "kafka_offset", "ingest_ts")))
     root = work_dir(spark, "distinct-messages")
     store_copies(counted, root).awaitTermination()
