@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.calendar import day_of, hour_start
 from cellmeter.operators import windowed
-from cellmeter.operators.enrich import enrich_archive, known_ids
+from cellmeter.operators.enrich import enrich, enrich_archive, known_ids
 
 HOUR_SECONDS = 3600
 
@@ -24,8 +24,19 @@ def timed(archive: DataFrame) -> DataFrame:
 
 
 def known_user_rows(archive: DataFrame, users: DataFrame) -> DataFrame:
-    """Archive rows whose id is a subscriber id, each counted once (semi join)."""
-    return archive.join(known_ids(users), "id", "left_semi")
+    """Archive rows whose id is a subscriber id, each counted once."""
+    # Not a semi join, which Spark would move ahead of an aggregation by id, so that it met every event.
+    return archive.join(known_ids(users), "id")
+
+
+def user_hours(archive: DataFrame) -> DataFrame:
+    """Events and bytes of each id in each clock hour, which is their ``timestamp``.
+
+    To be joined with subscribers in place of the events: a very active id has no more rows than there are hours.
+    """
+    return timed(archive).groupBy("id", hour_start(F.col("timestamp")).alias("timestamp")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("bytes").alias("bytes")
+    )
 
 
 def daily_user_bytes(archive: DataFrame, users: DataFrame) -> DataFrame:
@@ -37,16 +48,14 @@ def daily_user_bytes(archive: DataFrame, users: DataFrame) -> DataFrame:
 
 def over_quota_groups(archive: DataFrame, users: DataFrame) -> DataFrame:
     """users_over_quota groups with their id: id, email, quota, date, sum_user_bytes."""
-    return windowed.over_quota(windowed.user_hour_totals(enrich_archive(archive, users)))
+    return windowed.over_quota(windowed.user_hour_totals(enrich(user_hours(archive), users)))
 
 
 def monthly_user_usage(archive: DataFrame, users: DataFrame) -> DataFrame:
-    rows = known_user_rows(timed(archive), users)
+    hours = known_user_rows(user_hours(archive), users)
     month = F.trunc(day_of(F.col("timestamp")), "month")
-    usage = rows.groupBy("id", month.alias("month")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum("bytes").alias("bytes"),
-        F.count_distinct(hour_start(F.col("timestamp"))).alias("active_hours"),
+    usage = hours.groupBy("id", month.alias("month")).agg(
+        F.sum("events").alias("events"), F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("active_hours")
     )
     over = (
         over_quota_groups(archive, users)
@@ -241,8 +250,8 @@ def quota_utilization_buckets(archive: DataFrame, users: DataFrame) -> DataFrame
 
 
 def user_cumulative_daily_bytes(archive: DataFrame, users: DataFrame) -> DataFrame:
-    rows = known_user_rows(timed(archive).where(F.col("bytes").isNotNull()), users)
-    hourly = rows.groupBy("id", hour_start(F.col("timestamp")).alias("hour")).agg(F.sum("bytes").alias("bytes"))
+    hours = user_hours(archive.where(F.col("bytes").isNotNull()))
+    hourly = known_user_rows(hours, users).withColumnRenamed("timestamp", "hour")
     day_so_far = Window.partitionBy("id", day_of(F.col("hour"))).orderBy("hour").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -1,5 +1,8 @@
+import re
+
 import pytest
 
+from cellmeter.operators import usage as operators
 from cellmeter.operators.mobility import antenna_handovers
 from cellmeter.operators.usage import antenna_traffic_anomalies
 from cellmeter.plans import usage, usage_sql
@@ -37,3 +40,15 @@ def test_handovers_across_time_ranges(spark):
     events = spark.createDataFrame(rows, "time string, antenna_id string").selectExpr("cast(time as timestamp) as timestamp", "antenna_id", "'u' as id")
     found = antenna_handovers(events).collect()
     assert sorted(tuple(r) for r in found) == [("a", "b", 1, 1), ("c", "d", 1, 1)]
+
+
+@pytest.mark.parametrize("name", ["user_cumulative_daily_bytes", "monthly_user_usage", "over_quota_hours_per_user"])
+def test_a_very_active_subscriber_is_added_up_before_it_is_joined(spark, name):
+    """Made-up traffic of two ids, one of them a subscriber: 5,000 events in two hours."""
+    events = spark.range(5000).selectExpr("1L as bytes", "timestamp_seconds(id + 1772409600) as timestamp", "string(id % 2) as id")
+    users = spark.createDataFrame([("1", "n", "e", 5)], "id string, name string, email string, quota long")
+    found = getattr(operators, name)(events, users)
+    assert found.count() > 0
+    steps = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if re.search("Join|Aggregate|Range", line)]
+    above = [steps[i - 1] for i, line in enumerate(steps) if "Range" in line]
+    assert above and all("Aggregate" in line for line in above)
