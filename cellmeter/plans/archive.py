@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.operators.archive_ops import duplicate_report, partition_inventory
 from cellmeter.operators.decoding import decode, with_calendar
+from cellmeter.schemas import EVENT_FIELDS, PARTITION_COLUMNS
 from cellmeter.session import prepare, work_dir
 from cellmeter.sinks.archive import TARGET_FILE_BYTES, Archive, archive_stream, write_archive
 from cellmeter.sources import tables
@@ -103,7 +104,9 @@ def archive_compaction(spark: SparkSession, data_dir: str, target_file_bytes: in
     """Store the archive table with several files per hour, compact it, read it back."""
     prepare(spark)
     archive = Archive(spark, work_dir(spark, "compaction"))
-    archive.append(tables.archive(spark, data_dir).repartition(2), rebalance=False)
+    # Two files for each hour, from as many tasks as the table needs.
+    halves = tables.archive(spark, data_dir).repartition(*PARTITION_COLUMNS, F.pmod(F.xxhash64(*EVENT_FIELDS), F.lit(2)))
+    archive.append(halves, rebalance=False)
     archive.compact(target_file_bytes)
     return archive.read()
 

@@ -125,3 +125,17 @@ def test_backfill_of_a_live_archive_replaces_only_its_range(spark, tmp_path):
     spark.createDataFrame(topic[9:], MESSAGE_SCHEMA).write.mode("append").parquet(folder)
     run_live_job()
     assert held() == list(range(10))
+
+
+def written(monkeypatch):
+    """The rows of every part written from here on, and whether they are rebalanced."""
+    write, seen = Archive._write_part, []
+    monkeypatch.setattr(Archive, "_write_part", lambda self, rows, size, even: seen.append((rows, even)) or write(self, rows, size, even))
+    return seen
+
+
+def test_compacted_archive_is_stored_by_as_many_tasks_as_it_needs(spark, sf_small, monkeypatch):
+    seen = written(monkeypatch)
+    archive.archive_compaction(spark, sf_small)
+    plan = formatted_plan(seen[0][0])
+    assert "hashpartitioning(year" in plan and "RoundRobin" not in plan
