@@ -1,6 +1,9 @@
+import datetime as dt
+
 import pytest
 
 from cellmeter.plans import archive, archive_sql
+from cellmeter.sinks import archive as sink
 from cellmeter.sinks.archive import Archive, ArchiveConflict
 from cellmeter.sources import tables
 from tests.oracle import assert_same, duckdb_for
@@ -139,3 +142,16 @@ def test_compacted_archive_is_stored_by_as_many_tasks_as_it_needs(spark, sf_smal
     archive.archive_compaction(spark, sf_small)
     plan = formatted_plan(seen[0][0])
     assert "hashpartitioning(year" in plan and "RoundRobin" not in plan
+
+
+def test_backfill_reads_only_partitions_again_that_it_keeps_a_part_of(spark, tmp_path, monkeypatch):
+    """Made-up events of two hours, each with broker time."""
+    row = "1L as bytes, {0} as timestamp, 'A' as app, 'u' as id, 'n' as antenna_id, 2026 as year, 3 as month, 2 as day, hour({0}) as hour, {0} as ingest_ts"
+    events = spark.range(4).selectExpr(row.format("timestamp'2026-03-02 00:00:00' + make_interval(0, 0, 0, 0, 0, cast(id as int) * 30)"))
+    archive, read, seen = Archive(spark, str(tmp_path / "a")), sink.read_partitions, []
+    archive.append(events)
+    monkeypatch.setattr(sink, "read_partitions", lambda spark, root, parts: seen.append([p.hour[3] for p in parts]) or read(spark, root, parts))
+    at = lambda hour, minute=0: dt.datetime(2026, 3, 2, hour, minute, tzinfo=dt.timezone.utc)
+    archive.replace_range(events, at(0), at(2))
+    archive.replace_range(events.where("minute(ingest_ts) = 0 and hour = 1 or hour = 0"), at(0), at(1, 30))
+    assert [sorted(hours) for hours in seen] == [[0, 1], [], [0, 1], [1]] and archive.read().count() == 4
