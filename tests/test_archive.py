@@ -155,3 +155,12 @@ def test_backfill_reads_only_partitions_again_that_it_keeps_a_part_of(spark, tmp
     archive.replace_range(events, at(0), at(2))
     archive.replace_range(events.where("minute(ingest_ts) = 0 and hour = 1 or hour = 0"), at(0), at(1, 30))
     assert [sorted(hours) for hours in seen] == [[0, 1], [], [0, 1], [1]] and archive.read().count() == 4
+
+
+def test_repair_shuffles_the_rows_that_it_writes_once(spark, odd, tmp_path, monkeypatch):
+    archive = Archive(spark, str(tmp_path / "a"))
+    archive.append(tables.archive(spark, odd))
+    seen = written(monkeypatch)
+    archive.repair(Archive(spark, str(tmp_path / "q")))
+    rows, rebalanced = seen[-1]
+    assert not rebalanced and formatted_plan(rows).split("(1)")[0].count("Exchange") == 1
