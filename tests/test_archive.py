@@ -146,8 +146,9 @@ def test_compacted_archive_is_stored_by_as_many_tasks_as_it_needs(spark, sf_smal
 
 def test_backfill_reads_only_partitions_again_that_it_keeps_a_part_of(spark, tmp_path, monkeypatch):
     """Made-up events of two hours, each with broker time."""
-    row = "1L as bytes, {0} as timestamp, 'A' as app, 'u' as id, 'n' as antenna_id, 2026 as year, 3 as month, 2 as day, hour({0}) as hour, {0} as ingest_ts"
-    events = spark.range(4).selectExpr(row.format("timestamp'2026-03-02 00:00:00' + make_interval(0, 0, 0, 0, 0, cast(id as int) * 30)"))
+    time = "timestamp'2026-03-02 00:00:00' + make_interval(0, 0, 0, 0, 0, cast(id as int) * 30)"
+    events = spark.range(4).selectExpr(f"{time} as timestamp", "1L as bytes", "'A' as app", "'u' as id", "'n' as antenna_id")
+    events = events.selectExpr("*", "2026 as year", "3 as month", "2 as day", "hour(timestamp) as hour", "timestamp as ingest_ts")
     archive, read, seen = Archive(spark, str(tmp_path / "a")), sink.read_partitions, []
     archive.append(events)
     monkeypatch.setattr(sink, "read_partitions", lambda spark, root, parts: seen.append([p.hour[3] for p in parts]) or read(spark, root, parts))
