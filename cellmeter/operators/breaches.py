@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmeter.session import work_dir
+
 SIGNS = ["used", "pace", "events_log", "still_active", "past_breaches", "past_rest", "weekend"]
 
 
@@ -62,6 +64,8 @@ def quota_breach_prediction(archive: DataFrame, users: DataFrame, since: dt.date
     columns = ["id", "hour", "quota", "early_bytes", "probability", "breached"]
     if rows.where(before).select("label").distinct().count() < 2:
         return rows.withColumn("probability", F.lit(0.0)).select(columns).limit(0)
-    model = LogisticRegression(featuresCol="signs", regParam=0.01).fit(rows.where(before))
-    found = model.transform(rows.where(~before))
+    # A model just trained holds its session, which cannot be sent to tasks once a query in it was observed. A stored one does not.
+    stored = work_dir(archive.sparkSession, "breach-model")
+    LogisticRegression(featuresCol="signs", regParam=0.01).fit(rows.where(before)).save(stored)
+    found = LogisticRegressionModel.load(stored).transform(rows.where(~before))
     return found.withColumn("probability", vector_to_array("probability")[1]).select(columns)

@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from cellmeter.operators.breaches import quota_breach_prediction
 from cellmeter.operators.clusters import user_usage_clusters
 from cellmeter.plans import learned
 from cellmeter.sources import tables
@@ -63,6 +65,19 @@ def test_no_predictions_without_earlier_hours(spark):
     assert learned.quota_breach_prediction(spark, LARGE, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)).count() == 0
 
 
+def test_breaches_are_predicted_in_a_session_with_an_observed_query(spark):
+    """Made-up traffic: an event in each hour of four days, and every third hour goes on beyond the quota."""
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    hours = spark.range(96).selectExpr("id as n", "timestamp'2026-02-02 00:00:00' + make_interval(0, 0, 0, 0, cast(id as int)) as hour")
+    events = hours.selectExpr("'a' as id", "hour + interval 5 minutes as timestamp", "if(n % 3 = 0, 50L, 10L) as bytes")
+    events = events.union(hours.where("n % 3 = 0").selectExpr("'a'", "hour + interval 40 minutes", "60L"))
+    users = spark.sql("select 'a' as id, 100L as quota")
+    rows = quota_breach_prediction(events, users, dt.datetime(2026, 2, 5, tzinfo=dt.timezone.utc)).collect()
+    assert len(rows) == 24 and all((r.probability > 0.5) == r.breached == (r.hour.hour % 3 == 0) for r in rows)
+
+
 def test_clusters_are_distinct_and_stable(spark):
     found = learned.user_usage_clusters(spark, LARGE).cache()
     events, users = tables.history(spark, LARGE), tables.subscribers(spark, LARGE)
