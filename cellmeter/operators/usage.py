@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.calendar import day_of, hour_start
 from cellmeter.operators import windowed
-from cellmeter.operators.enrich import enrich, enrich_archive, known_ids
+from cellmeter.operators.enrich import enrich_archive, known_ids
 
 HOUR_SECONDS = 3600
 
@@ -48,7 +48,11 @@ def daily_user_bytes(archive: DataFrame, users: DataFrame) -> DataFrame:
 
 def over_quota_groups(archive: DataFrame, users: DataFrame) -> DataFrame:
     """users_over_quota groups with their id: id, email, quota, date, sum_user_bytes."""
-    return windowed.over_quota(windowed.user_hour_totals(enrich(user_hours(archive), users)))
+    # Each listing of a subscriber counts the events once more, so an id's hours need not be added up again after the join.
+    listed = users.where(F.col("id").isNotNull()).groupBy("id", "email", "quota").agg(F.count(F.lit(1)).alias("listings"))
+    total = (F.col("bytes") * F.col("listings")).alias("sum_user_bytes")
+    hours = user_hours(archive).join(listed, "id")
+    return windowed.over_quota(hours.select("id", "email", "quota", F.col("timestamp").alias("date"), total))
 
 
 def monthly_user_usage(archive: DataFrame, users: DataFrame) -> DataFrame:

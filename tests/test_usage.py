@@ -52,3 +52,13 @@ def test_a_very_active_subscriber_is_added_up_before_it_is_joined(spark, name):
     steps = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if re.search("Join|Aggregate|Range", line)]
     above = [steps[i - 1] for i, line in enumerate(steps) if "Range" in line]
     assert above and all("Aggregate" in line for line in above)
+
+
+def test_hours_over_quota_are_grouped_only_before_the_join(spark):
+    """Made-up traffic of 30 bytes in one hour, and subscribers of whom one is listed twice and one has two quotas."""
+    events = spark.range(90).selectExpr("1L as bytes", "timestamp_seconds(id + 1772409600) as timestamp", "string(id % 3) as id")
+    listings = [("0", "n", "e", 40), ("0", "m", "e", 40), ("1", "n", None, 29), ("1", "n", None, 30), ("2", "n", "f", None), (None, "n", "g", 1)]
+    found = operators.over_quota_groups(events, spark.createDataFrame(listings, "id string, name string, email string, quota long"))
+    assert sorted((r.id, r.email, r.quota, r.sum_user_bytes) for r in found.collect()) == [("0", "e", 40, 60), ("1", None, 29, 30)]
+    steps = re.findall("Join|Aggregate", found._jdf.queryExecution().optimizedPlan().toString())
+    assert steps[0] == "Join"
