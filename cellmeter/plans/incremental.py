@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions.calendar import hour_start
 from cellmeter.operators.enrich import enrich_archive
 from cellmeter.plans.hourly_job import REPORT_TABLES, hourly_reports, labelled
+from cellmeter.session import work_dir
 from cellmeter.sinks import jdbc as jdbc_sink
 from cellmeter.sinks.archive import Archive
 from cellmeter.sinks.serving_files import ServingFiles, day_key
@@ -60,18 +61,26 @@ def refresh_hour_files(
     come out as they were, so the tables equal a full recomputation.
     """
     store.append(new_events, batch=(batch, 0))
-    days = (
-        new_events.where(F.col("timestamp").isNotNull()).select(day_key(F.col("timestamp")).alias("_day")).distinct()
-    )
-    # One row per touched day: bounded by the time span, not by traffic.
+    days = new_events.where(F.col("timestamp").isNotNull()).select(day_key(F.col("timestamp")).alias("_day")).distinct()
+    # One row per touched day: bounded by the time span, not by traffic. Kept, so that the new events are not read for each report.
     keys = [r[0] for r in days.collect()]
+    days = store.spark.createDataFrame([(k,) for k in keys], "_day long")
     archive = store.read()
     rows = archive.join(F.broadcast(days), day_key(archive["timestamp"]) == days["_day"], "left_semi")
-    for report, df in hourly_reports(enrich_archive(rows, users)).items():
-        serving.replace_days(df.checkpoint(eager=True), REPORT_TABLES[report], keys)
+    # The archive has a file for every hour, so all reports share one pass over it.
+    folder = work_dir(store.spark, "refreshed")
+    enriched = _stored(enrich_archive(rows, users).drop("name"), f"{folder}/events")
+    for report, df in hourly_reports(enriched).items():
+        # Complete before the old rows go.
+        serving.replace_days(_stored(df, f"{folder}/{report}"), REPORT_TABLES[report], keys)
     return len(keys)
 
 
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def read_serving_files(serving: ServingFiles) -> DataFrame:
     """The four Parquet serving tables, labelled: report, key, date, quota, total."""
     parts = [labelled(report, serving.read(table)) for report, table in REPORT_TABLES.items()]

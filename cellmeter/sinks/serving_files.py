@@ -3,8 +3,8 @@
 An alternative to a relational serving database for the hourly reports: each
 table is a folder partitioned by ``day_key`` (days since 1970, so any timestamp
 fits), and replacing a day means deleting its partition directory and appending
-the recomputed rows of that day. Day partitions keep the file count at one per
-table and day rather than one per hour. Tables are created by this class, which
+the recomputed rows of that day. Each write gives a day one file, which keeps the
+file count far below that of hour partitions. Tables are created by this class, which
 only ever deletes day partitions of tables it created.
 """
 
@@ -35,14 +35,16 @@ class ServingFiles:
         return f"{self.root.rstrip('/')}/{table}"
 
     def append(self, df: DataFrame, table: str, date_col: str = "date") -> None:
-        df.withColumn(DAY_KEY, day_key(F.col(date_col))).write.mode("append").partitionBy(DAY_KEY).parquet(
-            self.path(table)
-        )
+        rows = df.withColumn(DAY_KEY, day_key(F.col(date_col)))
+        # A day's rows in one task, so that it does not get a file from every task. The number of tasks is fixed: creating
+        # files takes longer than filling them if the days are many and small, so it must not fall to one task.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows.repartition(tasks, DAY_KEY).write.mode("append").partitionBy(DAY_KEY).parquet(self.path(table))
 
     def delete_days(self, table: str, keys: list[int]) -> None:
+        fs, _ = self._fs_path(self.path(table))
         for k in keys:
-            fs, p = self._fs_path(f"{self.path(table)}/{DAY_KEY}={k}")
-            fs.delete(p, True)
+            fs.delete(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table)}/{DAY_KEY}={k}"), True)
 
     def replace_days(self, df: DataFrame, table: str, keys: list[int], date_col: str = "date") -> None:
         """Delete the given days of ``table``, then append ``df`` (their recomputed rows)."""
