@@ -158,6 +158,17 @@ def test_backfill_reads_only_partitions_again_that_it_keeps_a_part_of(spark, tmp
     assert [sorted(hours) for hours in seen] == [[0, 1], [], [0, 1], [1]] and archive.read().count() == 4
 
 
+def test_written_files_are_not_asked_for_one_by_one(spark, tmp_path, monkeypatch):
+    rows = spark.range(5).selectExpr("id as bytes", "cast(null as timestamp) as timestamp", "'A' as app", "'u' as id", "'n' as antenna_id", "id as n")
+    hour = [f"if(n < 3, {value}, null) as {part}" for part, value in (("year", 58213), ("month", 3), ("day", 2), ("hour", "int(n) % 2"))]
+    monkeypatch.setattr(sink, "hadoop_path", None)
+    archive = Archive(spark, str(tmp_path / "a"))
+    found = archive._write_part(rows.selectExpr("*", *hour).coalesce(1), 1, False)
+    assert {p.hour: p.files for p in found} == {(58213, 3, 2, 0): 2, (58213, 3, 2, 1): 1, (None,) * 4: 2}
+    sizes = {p.hour: sum(f.stat().st_size for f in (tmp_path / p.path("a")).glob("*.parquet")) for p in found}
+    assert {p.hour: p.size for p in found} == sizes and archive._write_part(rows.selectExpr("*", *hour).where("n > 9"), 1, True) == []
+
+
 def test_repair_shuffles_the_rows_that_it_writes_once(spark, odd, tmp_path, monkeypatch):
     archive = Archive(spark, str(tmp_path / "a"))
     archive.append(tables.archive(spark, odd))
